@@ -63,7 +63,7 @@ def any_violation(rules: dict[str, Rule]) -> Column:
     return cond
 
 
-def violation_candidates(readings: DataFrame, rules: dict[str, Rule]) -> DataFrame:
+def violation_candidates(readings: DataFrame, rules: dict[str, Rule], keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (reading row, sensor, broken bound), copies not yet removed.
 
     Input sensors must already be finite-or-NULL.  Columns: reading_id,
@@ -98,8 +98,8 @@ def violation_candidates(readings: DataFrame, rules: dict[str, Rule]) -> DataFra
     hits = F.filter(F.array(*entries), lambda e: e.isNotNull())
     return (
         readings.filter(any_violation(rules))
-        .select("reading_id", "station_id", "site_id", "ts", F.explode(hits).alias("v"))
-        .select("reading_id", "station_id", "site_id", "ts", "v.*")
+        .select("reading_id", "station_id", "site_id", "ts", *keep, F.explode(hits).alias("v"))
+        .select("reading_id", "station_id", "site_id", "ts", *keep, "v.*")
     )
 
 
