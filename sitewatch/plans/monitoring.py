@@ -44,6 +44,10 @@ def chart_points(seq, scored: DataFrame, baseline: M.Baseline, rules: dict[str,
     return pts.select("station_id", "position", "ts", "risk_probability", F.inline(F.array(*parts)))
 
 
+def _pick(field: str, sensor: str):
+    return lambda p: p[field][sensor]
+
+
 def chart_document(points: DataFrame) -> DataFrame:
     """One chart document per station: parallel arrays in position order.
 
@@ -51,28 +55,40 @@ def chart_document(points: DataFrame) -> DataFrame:
     bounded by the chart size, not by the data.
     """
     iso = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+
+    def per_sensor(field: str) -> F.Column:
+        return F.struct(*[F.max(F.when(F.col("sensor") == s, F.col(field))).alias(s) for s in config.SENSORS])
+
     per_point = points.groupBy("station_id", "position").agg(
         F.first(iso).alias("t"),
         F.first("risk_probability").alias("p"),
-        F.map_from_entries(F.collect_list(F.struct("sensor", "value"))).alias("v"),
-        F.map_from_entries(F.collect_list(F.struct("sensor", "mavg_short"))).alias("m"),
-        F.map_from_entries(F.collect_list(F.struct("sensor", "baseline_mean"))).alias("b"),
-        F.map_from_entries(
-            F.collect_list(F.struct("sensor", F.struct(F.col("threshold_max").alias("max"), F.col("threshold_min").alias("min"))))
-        ).alias("th"),
+        per_sensor("value").alias("v"),
+        per_sensor("mavg_short").alias("m"),
+        per_sensor("baseline_mean").alias("b"),
+        per_sensor("threshold_max").alias("tmax"),
+        per_sensor("threshold_min").alias("tmin"),
+    )
+    doc = per_point.groupBy("station_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "t", "p", "v", "m", "b", "tmax", "tmin"))).alias("pts")
     )
-    doc = per_point.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct("position", "t", "p", "v", "m", "b", "th"))).alias("pts"))
 
     def series(field: str) -> F.Column:
         return F.create_map(
             *[
                 x
                 for s, name in CHART_NAMES.items()
-                for x in (F.lit(name), F.transform("pts", lambda p, s=s: p[field][s]))
+                for x in (F.lit(name), F.transform("pts", _pick(field, s)))
             ]
         )
 
-    thresholds = F.create_map(*[x for s, name in CHART_NAMES.items() for x in (F.lit(name), F.col("pts")[0]["th"][s])])
+    first = F.col("pts")[0]
+    thresholds = F.create_map(
+        *[
+            x
+            for s, name in CHART_NAMES.items()
+            for x in (F.lit(name), F.struct(first["tmax"][s].alias("max"), first["tmin"][s].alias("min")))
+        ]
+    )
     return doc.select(
         "station_id",
         F.transform("pts", lambda p: p["t"]).alias("timestamps"),
