@@ -38,13 +38,13 @@ def forward_fill(seq: KeyedSequence, sensors: Sequence[str] = config.SENSORS) ->
 def fill_gaps(seq: KeyedSequence, sensors: Sequence[str] = config.SENSORS) -> DataFrame:
     """Forward fill, then backward fill, then 0, per key and column."""
     back = seq.chunk_window().rowsBetween(*RUNNING)
-    ahead = seq.chunk_window().rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ahead = seq.reverse_chunk_window().rowsBetween(*RUNNING)
     rows = _join_carries(seq.rows, seq, seq.carries(last=sensors, first=sensors))
     filled = {
         s: F.coalesce(
             F.last(s, ignorenulls=True).over(back),
             F.col(f"_before_{s}"),
-            F.first(s, ignorenulls=True).over(ahead),
+            F.last(s, ignorenulls=True).over(ahead),
             F.col(f"_after_{s}"),
             F.lit(0.0),
         )
@@ -73,7 +73,7 @@ def _ewma_carries(seq: KeyedSequence, sensors: Sequence[str], alpha: float) -> D
     beta = 1.0 - alpha
     horizon = 2 * ewma_block(alpha)
     key = seq.key
-    after = seq.chunk_window().rowsBetween(1, Window.unboundedFollowing)
+    after = seq.reverse_chunk_window().rowsBetween(Window.unboundedPreceding, -1)
     counted = seq.rows.select(
         key, CHUNK, LIDX, *sensors, *[F.count(s).over(after).alias(f"_rev_{s}") for s in sensors]
     )

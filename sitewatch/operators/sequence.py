@@ -104,6 +104,15 @@ class KeyedSequence:
         """Rows of one key inside one chunk, in sequence order."""
         return Window.partitionBy(self.key, CHUNK).orderBy(*self.order)
 
+    def reverse_chunk_window(self) -> Window:
+        """Rows of one key inside one chunk, newest first.
+
+        Frames that look ahead are written as running frames over this order:
+        Spark evaluates a running frame in one pass, but recomputes a frame
+        that ends at 'unbounded following' for every row.
+        """
+        return Window.partitionBy(self.key, CHUNK).orderBy(*[F.col(c).desc() for c in self.order])
+
     def summary_window(self) -> Window:
         """Chunk summaries of one key, in chunk order."""
         return Window.partitionBy(self.key).orderBy(CHUNK)
@@ -209,10 +218,10 @@ class KeyedSequence:
             aggs.append(F.max_by(F.col(c), F.when(ok, lidx)).alias(f"_lnz_{c}"))
         s = self.summary(*aggs, source=src)
         before = self.summary_window().rowsBetween(Window.unboundedPreceding, -1)
-        after = self.summary_window().rowsBetween(1, Window.unboundedFollowing)
+        after = Window.partitionBy(self.key).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
         cols = [self.key, CHUNK]
         cols += [F.last(f"_l_{c}", ignorenulls=True).over(before).alias(f"_before_{c}") for c in last]
-        cols += [F.first(f"_f_{c}", ignorenulls=True).over(after).alias(f"_after_{c}") for c in first]
+        cols += [F.last(f"_f_{c}", ignorenulls=True).over(after).alias(f"_after_{c}") for c in first]
         cols += [
             F.last(f"_lnz_{c}", ignorenulls=True).over(before).alias(f"_before_nz_{c}")
             for c in last_non_zero
