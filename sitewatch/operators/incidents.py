@@ -73,7 +73,7 @@ def incident_labels(
     ts = F.unix_micros("ts")
     hit = F.exists(F.coalesce(F.col("_times"), F.array().cast("array<bigint>")), lambda t: (t - F.lit(window_us) <= ts) & (ts < t))
     labelled = j.select("reading_id", "station_id", "site_id", "ts", *config.SENSORS, F.when(hit, 1).otherwise(0).alias("label"))
-    return labelled.dropDuplicates(["reading_id"])
+    return labelled.distinct()
 
 
 def pre_incident_pairs(
@@ -89,14 +89,14 @@ def pre_incident_pairs(
         "incident_id", "site_id", "occurred_at", F.col("type").alias("incident_type")
     )
     buckets = _incident_buckets(inc, window_us, gap_us, window_us)
-    r = clean_readings(readings)
-    if distinct:
-        r = r.dropDuplicates(["reading_id"])
-    r = r.withColumn("_bucket", _bucket("ts", window_us))
+    r = clean_readings(readings).withColumn("_bucket", _bucket("ts", window_us))
     t = F.unix_micros("occurred_at")
     ts = F.unix_micros("ts")
     j = r.join(_maybe_broadcast(buckets), ["site_id", "_bucket"])
-    return j.filter((ts >= t - F.lit(window_us)) & (ts <= t - F.lit(gap_us))).drop("_bucket")
+    pairs = j.filter((ts >= t - F.lit(window_us)) & (ts <= t - F.lit(gap_us))).drop("_bucket")
+    # Copies are identical rows, so their pairs are too; only the pairs inside
+    # a look-back window are deduplicated, not every reading.
+    return pairs.distinct() if distinct else pairs
 
 
 def pre_incident_readings(readings: DataFrame, incidents: DataFrame, cfg: config.RiskConfig = config.DEFAULT_RISK) -> DataFrame:

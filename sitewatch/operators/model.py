@@ -69,7 +69,7 @@ def baseline_zscore(readings: DataFrame, model_baselines: DataFrame, version: st
     from sitewatch.sources.readings import distinct_readings
 
     b = load_baseline(model_baselines, version)
-    r = baseline_columns(distinct_readings(readings), b)
+    r = baseline_columns(distinct_readings(readings, ["station_id", *config.SENSORS]), b)
     parts = [
         F.struct(
             F.lit(s).alias("sensor"),

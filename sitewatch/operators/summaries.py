@@ -19,7 +19,7 @@ def unpivot_sensors(df: DataFrame, ids: list[str], sensors=config.SENSORS) -> Da
 
 def series_extent(readings: DataFrame) -> DataFrame:
     """Per station: distinct readings, first and last ts, and the span in seconds."""
-    counts = readings.select("station_id", "reading_id").dropDuplicates(["reading_id"]).groupBy("station_id").agg(
+    counts = readings.select("station_id", "reading_id").distinct().groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_readings")
     )
     ext = readings.groupBy("station_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
@@ -34,7 +34,7 @@ def series_extent(readings: DataFrame) -> DataFrame:
 
 def daily_means(readings: DataFrame, sensors=config.SENSORS) -> DataFrame:
     """Mean and count of each sensor per station and UTC day, days with values only."""
-    long = unpivot_sensors(distinct_readings(readings), ["station_id", "ts"], sensors)
+    long = unpivot_sensors(distinct_readings(readings, ["station_id", "ts", *sensors]), ["station_id", "ts"], sensors)
     return (
         long.filter(F.col("value").isNotNull())
         .groupBy("station_id", "sensor", F.to_date("ts").alias("day"))
@@ -86,7 +86,7 @@ def daily_trends(readings: DataFrame, cfg: config.TrendConfig = config.DEFAULT_T
 
 def sensor_correlation(readings: DataFrame, sensors=config.SENSORS) -> DataFrame:
     """Pearson correlation of each sensor pair per station over complete pairs."""
-    r = distinct_readings(readings)
+    r = distinct_readings(readings, ["station_id", *sensors])
     pairs = [(a, b) for i, a in enumerate(sensors) for b in sensors[i + 1 :]]
     aggs = []
     for a, b in pairs:
@@ -139,7 +139,8 @@ def recent_buffer(readings: DataFrame, size: int = 50) -> DataFrame:
         clean_readings(readings)
         .withColumn("_r", F.dense_rank().over(w))
         .filter(F.col("_r") <= size)
-        .dropDuplicates(["reading_id"])
+        .select("station_id", "_r", "reading_id", "ts", *config.SENSORS)
+        .distinct()
     )
     return top.select(
         "station_id",
@@ -157,7 +158,7 @@ def first_rows(readings: DataFrame, size: int) -> DataFrame:
         clean_readings(readings)
         .withColumn("_r", F.dense_rank().over(w))
         .filter(F.col("_r") <= size)
-        .dropDuplicates(["reading_id"])
+        .distinct()
     )
 
 

@@ -104,10 +104,20 @@ def violation_candidates(readings: DataFrame, rules: dict[str, Rule], keep: tupl
 
 
 def distinct_violations(readings: DataFrame, rules: dict[str, Rule]) -> DataFrame:
-    """Violations of distinct readings.  Copies are removed after the filter,
-    so only violating rows are shuffled."""
-    cand = violation_candidates(clean_readings(readings), rules)
-    return cand.dropDuplicates(["reading_id", "sensor", "bound"])
+    """Violations of distinct readings.
+
+    Copies are removed after the violation filter and before one row per
+    broken bound is generated, so only violating readings, with just the
+    columns a violation needs, are shuffled (partially aggregated first).
+    """
+    sensors = [r.sensor for _, r in _ordered(rules)]
+    hits = (
+        clean_readings(readings)
+        .filter(any_violation(rules))
+        .select("reading_id", "station_id", "site_id", "ts", *sensors)
+        .distinct()
+    )
+    return violation_candidates(hits, rules)
 
 
 def threshold_violations(readings: DataFrame, rules: DataFrame, profile: str = "batch") -> DataFrame:
@@ -152,8 +162,7 @@ def violation_profile(readings: DataFrame, rules: DataFrame, profile: str = "liv
     )
     ranges = ranges.select("station_id", stack.alias("r")).select("station_id", "r.*")
     counts = (
-        violation_candidates(clean, ruled)
-        .dropDuplicates(["reading_id", "sensor", "bound"])
+        distinct_violations(readings, ruled)
         .groupBy("station_id", "sensor")
         .agg(
             F.count_if(F.col("bound") == "max").alias("n_above"),

@@ -17,9 +17,17 @@ def clean_readings(readings: DataFrame, sensors=config.SENSORS) -> DataFrame:
     return finite_sensors(readings, sensors)
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading id (redelivered copies are identical rows)."""
-    return clean_readings(readings).dropDuplicates(["reading_id"])
+def distinct_readings(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per reading id, holding ``reading_id`` and ``columns``.
+
+    Redelivered copies are identical rows, so a hash ``distinct`` over the
+    needed columns is exact.  It exchanges only those columns and aggregates
+    partially before the shuffle, where ``dropDuplicates`` on the id alone
+    keeps every other column as a sort-based ``first`` aggregate.
+    """
+    cols = list(readings.columns) if columns is None else ["reading_id", *[c for c in columns if c != "reading_id"]]
+    sensors = [s for s in config.SENSORS if s in cols]
+    return clean_readings(readings.select(*cols), sensors).distinct()
 
 
 def station_sequence(readings: DataFrame, num_chunks: int | None = None) -> KeyedSequence:
