@@ -260,30 +260,29 @@ def risk_alerts(scored: DataFrame) -> DataFrame:
 def sustained_risk_alerts(seq: KeyedSequence, scored: DataFrame, run_length: int = config.DEFAULT_RISK.consecutive_positives) -> DataFrame:
     """An alert on the ``run_length``-th consecutive positive of each run.
 
-    A run's position is the distance to the last negative: within a chunk
-    from a running maximum, across chunks from a carried 'last negative
-    position'.  The run start is ``run_length - 1`` rows back, read through
-    halo rows when it lies in an earlier chunk.
+    A row fires when it and the ``run_length - 1`` rows before it are positive
+    and the row before those is negative or absent: exactly the
+    ``run_length``-th row of a run, so each run alerts once and any negative
+    re-arms.  Only the ``run_length`` rows before a chunk cross its border,
+    as halo rows.
     """
     scored_seq = seq.derive(scored)
-    pos_rows = scored_seq.with_positions()
-    pos_seq = KeyedSequence(pos_rows, seq.key, seq.order, seq.partitions)
-    neg = F.when(F.col("risk_prediction") == 0, F.col("_pos"))
-    with_neg = pos_seq.rows.withColumn("_negpos", neg)
-    carries = pos_seq.carries(last=["_negpos"], source=with_neg)
-    halo = KeyedSequence(with_neg, seq.key, seq.order, seq.partitions).with_halo(run_length - 1)
-    w = pos_seq.chunk_window()
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    j = halo.join(F.broadcast(carries.checkpoint(eager=True)), [seq.key, CHUNK], "left")
-    last_neg = F.coalesce(
-        F.last(F.when(~F.col(HALO), F.col("_negpos")), ignorenulls=True).over(running),
-        F.col("_before__negpos"),
-        F.lit(-1),
+    rows = scored_seq.with_halo(run_length)
+    w = scored_seq.chunk_window()
+    positive = F.col("risk_prediction") == 1
+    j = rows.withColumns(
+        {
+            "_positives": F.sum(F.when(positive, 1).otherwise(0)).over(w.rowsBetween(-(run_length - 1), 0)),
+            "_before_run": F.lag("risk_prediction", run_length).over(w),
+            "sequence_start_time": F.lag("ts", run_length - 1).over(w),
+        }
     )
-    j = j.withColumn("_run_index", F.col("_pos") - last_neg).withColumn(
-        "sequence_start_time", F.lag("ts", run_length - 1).over(w)
+    hits = j.filter(
+        ~F.col(HALO)
+        & positive
+        & (F.col("_positives") == run_length)
+        & (F.col("_before_run").isNull() | (F.col("_before_run") != 1))
     )
-    hits = j.filter(~F.col(HALO) & (F.col("risk_prediction") == 1) & (F.col("_run_index") == run_length))
     return hits.select(
         "station_id",
         "reading_id",

@@ -18,19 +18,23 @@ through small per-chunk summary tables:
 * halos: copies of the last ``H`` rows before a chunk, for trailing windows of
   at most ``H + 1`` rows (``with_halo``).
 
-The chunked rows are written to the reliable checkpoint folder once, which
-fixes the chunk assignment (range boundaries come from sampling) and cuts the
-lineage, so lost executors recompute from the checkpoint.
+The chunked rows are written once, as a table bucketed by ``(key, chunk)`` in
+the reliable checkpoint folder.  That fixes the chunk assignment (range
+boundaries come from sampling) and cuts the lineage like a checkpoint, so lost
+executors re-read stored rows; unlike a checkpoint, the bucketed read keeps the
+hash partitioning on ``(key, chunk)``, so later window passes, chunk summaries
+and halo unions run without another exchange of the rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewatch.session import checkpoint_dir
+from sitewatch.session import checkpoint_dir, scratch_path
 
 CHUNK = "_chunk"
 LIDX = "_lidx"
@@ -54,6 +58,21 @@ def size_checked_broadcast(df: DataFrame, max_rows: int = SUMMARY_BROADCAST_ROWS
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def store_chunked(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Write chunked rows as a table bucketed by ``(key, chunk)``, read it back.
+
+    The rows should already be hash-partitioned on ``(key, chunk)`` into
+    ``partitions`` partitions, so every task writes exactly one bucket file.
+    The table lives under the session's checkpoint folder and is registered
+    under a unique name in the session catalog, which is where the bucket
+    layout is recorded.
+    """
+    spark = df.sparkSession
+    name = f"sitewatch_chunks_{uuid.uuid4().hex}"
+    df.write.bucketBy(partitions, key, CHUNK).option("path", scratch_path(spark, name)).saveAsTable(name)
+    return spark.table(name)
+
+
 class KeyedSequence:
     """Rows of many keyed series, totally ordered within each key, in chunks."""
 
@@ -97,7 +116,7 @@ class KeyedSequence:
                 .drop("_prev_id")
             )
         rows = hashed.withColumn(LIDX, F.row_number().over(w))
-        return cls(rows.checkpoint(eager=True), key, order, parts)
+        return cls(store_chunked(rows, key, parts), key, order, parts)
 
     # ------------------------------------------------------------------ windows
     def chunk_window(self) -> Window:
@@ -231,7 +250,10 @@ class KeyedSequence:
     def derive(self, rows: DataFrame) -> KeyedSequence:
         """A sequence with the same chunks over rows computed chunk by chunk.
 
-        ``rows`` must keep the key, chunk and ``_lidx`` columns of this
-        sequence; it is checkpointed so later passes read it directly.
+        ``rows`` must hold the same rows as this sequence, with its key, chunk
+        and ``_lidx`` columns, so the chunk offsets carry over; it is stored
+        bucketed like the original rows, so later passes read it directly.
         """
-        return KeyedSequence(rows.checkpoint(eager=True), self.key, self.order, self.partitions)
+        out = KeyedSequence(store_chunked(rows, self.key, self.partitions), self.key, self.order, self.partitions)
+        out._offsets = self._offsets
+        return out
