@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitewatch import config
 from sitewatch.functions.columns import utc_format
-from sitewatch.operators.sequence import POS, KeyedSequence
+from sitewatch.operators.sequence import POS, KeyedSequence, size_checked_broadcast
 from sitewatch.sources.readings import clean_readings, distinct_readings
 
 
@@ -170,7 +170,7 @@ def downsample_positions(seq: KeyedSequence, max_points: int = config.DEFAULT_CH
     max_points (so the newest rows may be cut, as the dashboard does).
     """
     totals = seq.offsets.groupBy(seq.key).agg(F.sum("_n").alias("_total"))
-    rows = seq.with_positions().join(F.broadcast(totals), seq.key)
+    rows = seq.with_positions().join(size_checked_broadcast(totals), seq.key)
     stride = F.when(F.col("_total") > max_points, F.floor(F.col("_total") / max_points)).otherwise(F.lit(1))
     keep = (F.col(POS) % stride == 0) & (F.floor(F.col(POS) / stride) < max_points)
     return rows.filter(keep).withColumnRenamed(POS, "position").drop("_total", "_chunk", "_lidx")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitewatch import config
 from sitewatch.functions.columns import finite_sensors
+from sitewatch.operators.sequence import size_checked_broadcast
 
 
 def calibrate_gas(samples: DataFrame) -> DataFrame:
@@ -28,17 +29,18 @@ def merge_readings(spark: SparkSession, batch: DataFrame, table_path: str, exist
 
     Only the day partitions the batch touches are rewritten (dynamic partition
     overwrite): their stored rows and the batch rows are unioned and reduced to
-    one row per reading id.  Redeliveries are identical rows, so merging a
-    batch twice, or again after a restart, leaves the same table.
+    one row per reading id with a hash ``distinct``, since redeliveries are
+    identical rows.  Merging a batch twice, or again after a restart, leaves
+    the same table.
     """
     batch = finite_sensors(batch).withColumn("day", F.to_date("ts"))
     if exists:
         days = batch.select("day").distinct()
-        stored = spark.read.parquet(table_path).join(F.broadcast(days), "day", "left_semi")
+        stored = spark.read.parquet(table_path).join(size_checked_broadcast(days), "day", "left_semi")
         merged = stored.unionByName(batch)
     else:
         merged = batch
-    merged = merged.dropDuplicates(["reading_id"]).checkpoint(eager=True)
+    merged = merged.distinct().checkpoint(eager=True)
     (
         merged.repartition("day")
         .write.mode("overwrite")
