@@ -111,8 +111,11 @@ def distinct_violations(readings: DataFrame, rules: dict[str, Rule]) -> DataFram
     columns a violation needs, are shuffled (partially aggregated first).
     """
     sensors = [r.sensor for _, r in _ordered(rules)]
+    # The same bounds on the raw values keep every finite violation (NaN and
+    # infinities pass too and are dropped after cleaning); written on plain
+    # columns they reach the Parquet scan as pushed filters.
     hits = (
-        clean_readings(readings)
+        clean_readings(readings.filter(any_violation(rules)))
         .filter(any_violation(rules))
         .select("reading_id", "station_id", "site_id", "ts", *sensors)
         .distinct()
