@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.llm import lattice, licenses, packing, sharding, similarity, token_files, topk
+from sitewatch.llm import lattice, licenses, packing, quality, sharding, similarity, token_files, topk, toxicity
 from sitewatch.llm.text import training_rows, utf8
 from sitewatch.session import scratch_path
 from sitewatch.sources.sinks import write_table
@@ -66,3 +66,24 @@ def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicates among all documents."""
     return similarity.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def _classified(docs: DataFrame, score, threshold: float) -> DataFrame:
+    """Whole texts with their score; one of five parts is held out from the labels."""
+    held_out = ~training_rows(docs, "doc_id", 5, 0)
+    scored = docs.select("doc_id", held_out.alias("held_out"), score(utf8("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of all documents, learnt from labels outside the held-out fifth."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality.fit_quality(docs, labels, training_rows(labels, "doc_id", 5, 0))
+    return _classified(docs, quality.quality_scorer(docs, model), 0.3)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learnt from labels outside the held-out fifth."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(docs, labels, training_rows(labels, "doc_id", 5, 0))
+    return _classified(docs, toxicity.toxicity_scorer(docs, model), 0.5)
