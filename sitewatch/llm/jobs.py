@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.llm import lattice, licenses, packing, quality, sharding, similarity, token_files, topk, toxicity
+from sitewatch.llm import (
+    decontamination,
+    lattice,
+    licenses,
+    packing,
+    quality,
+    sharding,
+    similarity,
+    token_files,
+    topk,
+    toxicity,
+)
 from sitewatch.llm.text import training_rows, utf8
 from sitewatch.session import scratch_path
 from sitewatch.sources.sinks import write_table
@@ -87,3 +98,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = toxicity.fit_toxicity(docs, labels, training_rows(labels, "doc_id", 5, 0))
     return _classified(docs, toxicity.toxicity_scorer(docs, model), 0.5)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with every benchmark item that it quotes."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

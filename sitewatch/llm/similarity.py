@@ -279,3 +279,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     found = rows.join(smallest, "group", "left")
     own = F.when(F.col("node").isNull() | F.col("key").isNull(), F.col("key")).otherwise(F.col("component_id"))
     return found.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))
+
+
+def without_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates, that with the smallest key, with all columns.
+
+    Rows with a null key stay. Of rows that repeat both key and text, one stays.
+    """
+    groups = write_table(df.sparkSession, near_duplicates(df, key, text), "near-duplicates")
+    kept = df.join(groups.where(F.col("component_id") != F.col(key)).select(key).distinct(), key, "left_anti")
+    repeated = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
+        return kept.select(df.columns)
+    once = kept.join(repeated, key, "left_semi").select(df.columns).dropDuplicates([key, text])
+    return kept.join(repeated, key, "left_anti").select(df.columns).union(once)
