@@ -118,12 +118,12 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
     return FactorisationMachine(bias, weights.astype(np.float32), factors.astype(np.float32))
 
 
-def labelled_sample(df: DataFrame, labels: DataFrame, train: Column, label: str, rows: int, key: str = "doc_id") -> DataFrame:
-    """At most ``rows`` labelled training rows of ``df`` with ``_label``, picked by a hash of the key."""
+def labelled_sample(df: DataFrame, labels: DataFrame, train: Column, label: str, rows: int, key: str, text: str) -> DataFrame:
+    """Key, ``_label`` and text of at most ``rows`` labelled training keys, picked by a hash of the key."""
     usable = labels.where(train & F.col(label).isNotNull() & F.col(key).isNotNull())
     picked = usable.groupBy(key).agg(F.max(label).alias("_label")).orderBy(F.xxhash64(key), key).limit(rows)
     # The number of picked rows is bounded, so they can go to every task.
-    return df.join(F.broadcast(picked), key)
+    return df.select(key, text).join(F.broadcast(picked), key)
 
 
 def fit_quality(
@@ -136,7 +136,7 @@ def fit_quality(
         found = [features(bytes(t)) for t in texts]
         return pd.DataFrame({"index": [i.astype("<i4").tobytes() for i, _ in found], "value": [v.astype("<f4").tobytes() for _, v in found]})
 
-    sample = labelled_sample(df, labels, train, label, rows, key).select(key, "_label", extracted(utf8(text)).alias("x"))
+    sample = labelled_sample(df, labels, train, label, rows, key, text).select(key, "_label", extracted(utf8(text)).alias("x"))
     found = sorted(sample.select(key, "_label", "x.index", "x.value").collect(), key=lambda r: (r[0], bytes(r[2])))
     inputs = [(np.frombuffer(r[2], "<i4").astype(np.int64), np.frombuffer(r[3], "<f4").astype(np.float64)) for r in found]
     return fit(inputs, np.array([r[1] for r in found], np.float64))

@@ -81,9 +81,10 @@ def assign_shards(
     rows when it is read twice.
     """
     df = df.drop("shard", "slot")
-    hashed = [c for c, kind in df.dtypes if not kind.startswith(("map", "variant"))]
-    position = F.when(F.col(key).isNull(), F.xxhash64(*hashed)).otherwise(F.xxhash64(key))
-    placed = df.withColumn("_position", position).withColumn(
+    rows = df.select(F.struct("*").alias("_row"), F.col(key).alias("_key"))
+    hashed = [f"_row.{c}" for c, kind in df.dtypes if not kind.startswith(("map", "variant"))]
+    position = F.when(F.col("_key").isNull(), F.xxhash64(*hashed)).otherwise(F.xxhash64("_key"))
+    placed = rows.withColumn("_position", position).withColumn(
         "_cell", F.shiftrightunsigned("_position", 64 - RING_BITS)
     )
     counts = np.zeros(CELLS, np.int64)
@@ -92,7 +93,7 @@ def assign_shards(
     if not counts.any():
         return df.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
     pieces = df.sparkSession.createDataFrame(place_cells(counts, n_shards, virtual_nodes, slack))
-    order = Window.partitionBy("_cell").orderBy("_position", key, F.xxhash64(*hashed))
+    order = Window.partitionBy("_cell").orderBy("_position", "_key", F.xxhash64(*hashed))
     ranked = placed.withColumn("_rank", F.row_number().over(order) - 1)
     # The pieces are bounded by the ring's cells and its virtual nodes.
     found = ranked.join(
@@ -100,7 +101,5 @@ def assign_shards(
         (F.col("_cell") == F.col("_of")) & (F.col("_rank") >= F.col("_lo")) & (F.col("_rank") < F.col("_hi")),
     )
     return found.select(
-        *(ranked[c] for c in df.columns),
-        F.col("_shard").cast("int").alias("shard"),
-        (F.col("_first") + F.col("_rank") - F.col("_lo")).alias("slot"),
+        "_row.*", F.col("_shard").cast("int").alias("shard"), (F.col("_first") + F.col("_rank") - F.col("_lo")).alias("slot")
     )

@@ -181,7 +181,7 @@ def fit_toxicity(
     """
     spark = df.sparkSession
     characters = character_model(df, text)
-    sample = labelled_sample(df, labels, train, label, rows, key).select(
+    sample = labelled_sample(df, labels, train, label, rows, key, text).select(
         F.pmod(F.xxhash64(key), F.lit(2)).alias("half"), (F.col("_label") > 0).alias("toxic"), utf8(text).alias("text")
     )
     sample = write_table(spark, sample, "labelled-texts")
