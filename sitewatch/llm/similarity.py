@@ -6,8 +6,9 @@ hold the sets that share such a shingle. The order puts the most common shingles
 which keeps tiles small where thousands of documents quote the same passage.
 
 Within a tile, pairs of similar size meet. Bitmap signatures bound their overlap from
-above by counting bits, and only pairs that may still be similar are compared exactly,
-as sorted arrays. Large groups of near copies would make tiles costly, so neighbours are
+above by counting bits: short ones in the tile, then ones that grow with the set. Whole
+texts are shuffled only for pairs that may still be similar; their sets are compared
+exactly, as sorted arrays. Large groups of near copies would make tiles costly, so neighbours are
 linked first; after that only pairs that aren't connected yet need a comparison. No pair
 is skipped for any other reason.
 """
@@ -15,12 +16,15 @@ is skipped for any other reason.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from sitewatch.llm.components import connected_components
 from sitewatch.llm.text import mix64, utf8
@@ -33,7 +37,11 @@ SIMILARITY = (80, 100)
 #: the limit below. Both change speed only, never results.
 COMMON_IN = 32
 COMMON_SHINGLES = 500_000
-SIGNATURE_LONGS = 8
+SIGNATURE_LONGS = 4
+#: Bits of a shingle's hash that name its tile. Two shingles in one tile cost time only.
+TILE_BITS = 48
+#: Bits of the filter that picks the texts whose whole sets are needed.
+FILTER_BITS = 1 << 26
 
 _BYTES = mix64(np.arange(1, 257, dtype=np.uint64))
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -88,15 +96,40 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix64(np.array([mix64(shingles ^ np.uint64(_BASE)).sum() + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """A bitmap with the bit of every shingle set, as signed 64-bit integers."""
-    bits = np.zeros(64 * SIGNATURE_LONGS, np.uint8)
-    bits[(shingles >> np.uint64(32)) % np.uint64(len(bits))] = 1
-    return np.packbits(bits).view(np.int64)
+def signature(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap with the bit of every shingle set, as 64-bit integers; ``bits`` is a power of two."""
+    found = np.zeros(bits, np.uint8)
+    found[(shingles >> np.uint64(32)) % np.uint64(bits)] = 1
+    return np.packbits(found, bitorder="little").view(np.int64)
+
+
+def long_signature(shingles: np.ndarray) -> bytes:
+    """A bitmap with one to two bits per shingle."""
+    return signature(shingles, max(64, 1 << len(shingles).bit_length())).tobytes()
+
+
+def most_shared(a: bytes, n_a: int, b: bytes, n_b: int) -> int:
+    """An upper bound of two sets' overlap, from their long signatures and sizes.
+
+    Every bit that only one signature has stands for a shingle that only its set has.
+    """
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    while len(x) > len(y):
+        x = x[: len(x) // 2] | x[len(x) // 2 :]
+    while len(y) > len(x):
+        y = y[: len(y) // 2] | y[len(y) // 2 :]
+    return min(n_a - int(np.bitwise_count(x & ~y).sum()), n_b - int(np.bitwise_count(y & ~x).sum()))
+
+
+def short_hash(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(0x7FFFFFFF)).astype(np.int32)
 
 
 def describe_texts(df: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row the key, the size and identity of its shingle set, and its first shingles."""
+    """Per row the key, and its shingle set's size, identity, signatures and first shingles.
+
+    Of the first shingles, 32 bits suffice to see which ones are common.
+    """
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -106,27 +139,29 @@ def describe_texts(df: DataFrame, key: str, text: str) -> DataFrame:
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([s[: prefix_size(len(s))].tobytes() if len(s) else b"" for s in sets], pa.binary()),
+                pa.array([signature(s, 64 * SIGNATURE_LONGS) for s in sets], pa.list_(pa.int64())),
+                pa.array([long_signature(s) for s in sets], pa.binary()),
+                pa.array([short_hash(s[: prefix_size(len(s))] if len(s) else s).tobytes() for s in sets], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "node", "first"])
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "node", "bits", "long_bits", "first"])
 
     kind = dict(df.dtypes)[key]
-    return df.select(key, utf8(text)).mapInArrow(described, f"key {kind}, n long, node long, first binary")
+    return df.select(key, utf8(text)).mapInArrow(described, f"key {kind}, n long, node long, bits array<long>, long_bits binary, first binary")
 
 
 def common_shingles(described: DataFrame) -> np.ndarray:
-    """The most common first shingles, sorted; at most ``COMMON_SHINGLES``."""
+    """Short hashes of the most common first shingles, sorted; at most ``COMMON_SHINGLES``."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
+            keys = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32)
             values, counts = np.unique(keys, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["shingle", "texts"])
 
-    counts = described.select("first").mapInArrow(listed, "shingle long, texts long").groupBy("shingle")
+    counts = described.select("first").mapInArrow(listed, "shingle int, texts long").groupBy("shingle")
     often = counts.agg(F.sum("texts").alias("texts")).where(F.col("texts") > COMMON_IN)
     found = often.orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).select("shingle").collect()
-    return np.sort(np.array([x for x, in found], np.int64).view(np.uint64))
+    return np.sort(np.array([x for x, in found], np.int32))
 
 
 def tiles(df: DataFrame, text: str, common: np.ndarray) -> DataFrame:
@@ -144,12 +179,12 @@ def tiles(df: DataFrame, text: str, common: np.ndarray) -> DataFrame:
                         continue
                     size = prefix_size(len(found))
                     if len(common):
-                        at = np.searchsorted(common, found) % len(common)
-                        is_common = common[at] == found
+                        short = short_hash(found)
+                        is_common = common[np.searchsorted(common, short) % len(common)] == short
                         first = np.concatenate([found[~is_common][:size], found[is_common]])[:size]
                     else:
                         first = found[:size]
-                    firsts.append(first)
+                    firsts.append(first >> np.uint64(64 - TILE_BITS))
                     nodes.append(np.full(len(first), set_id(found)))
                     sizes.append(np.full(len(first), len(found)))
                 columns = [np.concatenate(firsts).view(np.int64), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (nodes, sizes))]
@@ -161,42 +196,67 @@ def tiles(df: DataFrame, text: str, common: np.ndarray) -> DataFrame:
     return several.where("_least < _most").select("shingle", "node", "n").distinct()
 
 
-def full_sets(df: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
-    """``node``, ``bits`` (its signature) and ``shingles`` of the texts with ``wanted`` keys."""
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits that holds the hash of every ``key``."""
+    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.collect():
+        out[(part - 1) * len(bits) :][: len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def packed_texts(df: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+    """``key, node, text`` of the rows with a ``wanted`` key, and of few others.
+
+    Compressed texts are much smaller than their sets of shingles.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(key_filter(wanted))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler, found = Shingler(), shared.value
         for batch in batches:
-            sets = [shingler.shingles(x.as_py()) for x in batch.column(0)]
-            columns = [
-                pa.array([set_id(s) for s in sets], pa.int64()),
-                pa.array([signature(s) for s in sets], pa.list_(pa.int64())),
-                pa.array([s.tobytes() for s in sets], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "bits", "shingles"])
+            place = batch.column(0).to_numpy()
+            batch = batch.filter(pa.array(found[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1))
+            texts = batch.column(2).to_pylist()
+            nodes = pa.array([set_id(shingler.shingles(x)) for x in texts], pa.int64())
+            packed = pa.array([zstandard.compress(x) for x in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(1), nodes, packed], ["key", "node", "text"])
 
-    texts = df.join(wanted.select(F.col("key").alias(key)), key, "left_semi").select(utf8(text))
-    return texts.mapInArrow(listed, "node long, bits array<long>, shingles binary").dropDuplicates(["node"])
+    kind = dict(df.dtypes)[key]
+    texts = df.where(F.col(key).isNotNull()).select(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)), key, utf8(text))
+    return texts.mapInArrow(listed, f"key {kind}, node long, text binary")
 
 
-@F.pandas_udf("boolean")
-def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether two sets, as sorted arrays of shingles, are similar."""
+def _are_similar(shared: int, n_a: int, n_b: int) -> bool:
     part, whole = SIMILARITY
+    return whole * shared >= part * (n_a + n_b - shared)
 
-    def test(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        return whole * shared >= part * (len(x) + len(y) - shared)
 
-    return pd.Series([test(a, b) for a, b in zip(left, right)], dtype=bool)
+@F.pandas_udf(BooleanType())
+def may_be_similar(a: pd.Series, n_a: pd.Series, b: pd.Series, n_b: pd.Series) -> pd.Series:
+    """Whether long signatures and sizes allow that two sets are similar."""
+    rows = zip(a, n_a, b, n_b)
+    return pd.Series([_are_similar(most_shared(a, n_a, b, n_b), n_a, n_b) for a, n_a, b, n_b in rows], dtype=bool)
 
 
-def _may_be_similar() -> Column:
-    """A condition on rows with ``n_a, bits_a, n_b, bits_b``: size and bit counts allow it.
+@F.pandas_udf(BooleanType())
+def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Whether two packed texts have similar sets, compared as sorted arrays of shingles."""
+    shingler = Shingler()
 
-    Every bit that only one signature has stands for a shingle that only its set has.
-    """
+    @lru_cache(maxsize=100)
+    def unpacked(text: bytes) -> np.ndarray:
+        return shingler.shingles(zstandard.decompress(text))
+
+    def test(x: np.ndarray, y: np.ndarray) -> bool:
+        return _are_similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))
+
+    return pd.Series([test(unpacked(bytes(a)), unpacked(bytes(b))) for a, b in zip(left, right)], dtype=bool)
+
+
+def _may_meet() -> Column:
+    """A condition on ``n`` and ``bits`` of two rows of a tile: both allow similar sets."""
     part, whole = SIMILARITY
 
     def alone(x: str, y: str) -> Column:
@@ -207,15 +267,18 @@ def _may_be_similar() -> Column:
     return (whole + part) * most >= part * (F.col("n_a") + F.col("n_b"))
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_pairs(df: DataFrame, key: str, text: str, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Those ``a, b`` pairs whose sets are similar: by bit counts first, then exactly."""
     for side in "ab":
-        part = sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
-        pairs = pairs.join(part, side)
-    pairs = pairs.where(_may_be_similar()).select("a", "b")
+        names = {"node": side, "key": f"key_{side}", "n": f"n_{side}", "long_bits": f"bits_{side}"}
+        pairs = pairs.join(sketches.select(*(F.col(x).alias(y) for x, y in names.items())), side)
+    pairs = pairs.where(may_be_similar("bits_a", "n_a", "bits_b", "n_b")).select("a", "b", "key_a", "key_b")
+    pairs = write_table(df.sparkSession, pairs, "candidates")
+    texts = packed_texts(df, key, text, pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")))
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-    return pairs.where(similar("shingles_a", "shingles_b")).select("a", "b")
+        names = {"node": side, "key": f"key_{side}", "text": f"text_{side}"}
+        pairs = pairs.join(texts.select(*(F.col(x).alias(y) for x, y in names.items())), [side, f"key_{side}"])
+    return pairs.where(similar("text_a", "text_b")).select("a", "b")
 
 
 def neighbour_pairs(tiled: DataFrame) -> DataFrame:
@@ -226,29 +289,37 @@ def neighbour_pairs(tiled: DataFrame) -> DataFrame:
     return times.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def unconnected_pairs(tiled: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def unconnected_pairs(tiled: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs within a tile that may be similar and aren't connected yet.
 
-    A tile is split into bands of size, and similar sets are at most one band apart.
+    A tile is split into bands of size. Similar sets are at most half a band apart, so
+    each set meets its own band and the nearer one next to it.
     One side of each pair lies outside the tile's main component, so a tile that is
     connected already costs nothing.
     """
     part, whole = SIMILARITY
-    found = tiled.join(components.select("node", "component"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+    found = tiled.join(components.select("node", "component"), "node", "left").select(
+        "shingle", "node", "n", F.coalesce("component", "node").alias("component")
     )
+    found = write_table(tiled.sparkSession, found, "tile-components")
     sizes = found.groupBy("shingle", "component").count().groupBy("shingle")
     open_tiles = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("_parts"))
-    members = found.join(open_tiles.where("_parts > 1").drop("_parts"), "shingle").join(sets.select("node", "bits"), "node")
-    members = members.withColumn("band", F.floor(F.log(F.col("n")) / np.log(whole / part)))
-    outside = members.where("component != main").withColumn("band", F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))))
-    names = {"node": "a", "n": "n_a", "bits": "bits_a", "component": "in_a"}
-    left = outside.select("shingle", "band", *(F.col(x).alias(y) for x, y in names.items()))
-    names = {"node": "b", "n": "n_b", "bits": "bits_b", "component": "in_b"}
-    right = members.select("shingle", "band", "main", *(F.col(x).alias(y) for x, y in names.items()))
+    members = found.join(open_tiles.where("_parts > 1").drop("_parts"), "shingle").join(sketches.select("node", "bits"), "node")
+    # A little over two, so that rounding can't part sets at a border.
+    place = F.log(F.col("n")) / (2.001 * np.log(whole / part))
+    members = members.withColumn("band", F.floor(place))
+    outside = members.where("component != main").withColumn(
+        "band", F.explode(F.array("band", F.when(place - F.col("band") < 0.5, F.col("band") - 1).otherwise(F.col("band") + 1)))
+    )
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        names = {"node": name, "component": f"in_{name}"} | {c: f"{c}_{name}" for c in ("n", "bits")}
+        return rows.select("shingle", "band", *more, *(F.col(x).alias(y) for x, y in names.items()))
+
+    left, right = side(outside, "a"), side(members, "b", "main")
     once = (F.col("in_b") == F.col("main")) | (F.col("a") < F.col("b"))
     tile = (left["shingle"] == right["shingle"]) & (left["band"] == right["band"])
-    pairs = left.join(right, tile & (F.col("in_a") != F.col("in_b")) & once & _may_be_similar())
+    pairs = left.join(right, tile & (F.col("in_a") != F.col("in_b")) & once & _may_meet())
     return pairs.select("a", "b").distinct()
 
 
@@ -264,13 +335,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     spark = df.sparkSession
     described = write_table(spark, describe_texts(df, key, text), "shingle-sets")
-    keyed = described.where(F.col("key").isNotNull() & F.col("node").isNotNull()).select("key", "n", "node")
+    keyed = described.where(F.col("key").isNotNull() & F.col("node").isNotNull())
     tiled = write_table(spark, tiles(df.where(F.col(key).isNotNull()), text, common_shingles(described)), "tiles")
-    nodes = tiled.select("node", "n").distinct()
-    wanted = keyed.join(nodes.select("node"), "node").groupBy("node").agg(F.min("key").alias("key"))
-    sets = write_table(spark, full_sets(df, key, text, wanted).join(nodes, "node"), "tile-sets")
-    links = write_table(spark, _similar_pairs(neighbour_pairs(tiled), sets), "similar")
-    more = _similar_pairs(unconnected_pairs(tiled, sets, connected_components(links)), sets)
+    in_tiles = keyed.join(tiled.select("node").distinct(), "node", "left_semi").groupBy("node", "n")
+    signatures = (F.first(c).alias(c) for c in ("bits", "long_bits"))
+    sketches = write_table(spark, in_tiles.agg(F.min("key").alias("key"), *signatures), "sketches")
+    links = write_table(spark, similar_pairs(df, key, text, neighbour_pairs(tiled), sketches), "similar")
+    more = unconnected_pairs(tiled, sketches, connected_components(links))
+    more = similar_pairs(df, key, text, more, sketches)
     components = connected_components(links.union(more))
     grouped = keyed.join(components, "node", "left").select("key", F.coalesce("component", "node").alias("group"), "node")
     smallest = grouped.groupBy("group").agg(F.min("key").alias("component_id"))
@@ -284,12 +356,15 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
 def without_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of near-duplicates, that with the smallest key, with all columns.
 
-    Rows with a null key stay. Of rows that repeat both key and text, one stays.
+    Null keys come first. Rows without words stay. Of rows that repeat both key and
+    text, one stays. Rows with equal keys but different texts are told apart.
     """
-    groups = write_table(df.sparkSession, near_duplicates(df, key, text), "near-duplicates")
-    kept = df.join(groups.where(F.col("component_id") != F.col(key)).select(key).distinct(), key, "left_anti")
-    repeated = groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
-    if repeated.isEmpty():
-        return kept.select(df.columns)
-    once = kept.join(repeated, key, "left_semi").select(df.columns).dropDuplicates([key, text])
-    return kept.join(repeated, key, "left_anti").select(df.columns).union(once)
+    rows = df.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("_id"), F.struct("*").alias("_row"))
+    groups = near_duplicates(rows.select("_id", F.col(f"_row.{text}").alias("text")), "_id", "text")
+    groups = write_table(df.sparkSession, groups, "near-duplicates")
+    kept = rows.join(groups.where(F.col("component_id") != F.col("_id")).select("_id").distinct(), "_id", "left_anti")
+    repeated = groups.groupBy("_id").count().where("count > 1").select("_id")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_id", "left_semi").dropDuplicates(["_id"])
+        kept = kept.join(repeated, "_id", "left_anti").union(once)
+    return kept.select("_row.*")
