@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitewatch import config
 from sitewatch.functions.columns import finite_sensors
-from sitewatch.operators.sequence import size_checked_broadcast
+from sitewatch.sources.sinks import read_if_stored
 
 
 def calibrate_gas(samples: DataFrame) -> DataFrame:
@@ -24,25 +24,24 @@ def calibrate_gas(samples: DataFrame) -> DataFrame:
     )
 
 
-def merge_readings(spark: SparkSession, batch: DataFrame, table_path: str, exists: bool) -> None:
+def merge_readings(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Upsert a batch of readings into a table partitioned by reading day.
 
-    Only the day partitions the batch touches are rewritten (dynamic partition
-    overwrite): their stored rows and the batch rows are unioned and reduced to
-    one row per reading id with a hash ``distinct``, since redeliveries are
-    identical rows.  Merging a batch twice, or again after a restart, leaves
-    the same table.
+    Creates the table if there is none. Only the days that the batch touches are
+    read and rewritten (dynamic partition overwrite): their stored rows and the
+    batch rows are unioned and reduced to one row per reading id with a hash
+    ``distinct``, since redeliveries are identical rows. Merging a batch twice, or
+    again after a restart, leaves the same table. Large days are written by several
+    tasks.
     """
-    batch = finite_sensors(batch).withColumn("day", F.to_date("ts"))
-    if exists:
-        days = batch.select("day").distinct()
-        stored = spark.read.parquet(table_path).join(size_checked_broadcast(days), "day", "left_semi")
-        merged = stored.unionByName(batch)
-    else:
-        merged = batch
+    merged = finite_sensors(batch).withColumn("day", F.to_date("ts"))
+    if (stored := read_if_stored(spark, table_path)) is not None:
+        # One value per calendar day in the batch, as a filter on the table's folders.
+        days = [day for day, in merged.select("day").distinct().collect()]
+        merged = stored.filter(F.col("day").isin(days)).unionByName(merged)
     merged = merged.distinct().checkpoint(eager=True)
     (
-        merged.repartition("day")
+        merged.hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
