@@ -128,6 +128,8 @@ class TrendConfig:
     direction_slope: float = 0.01
     notable_slope: float = 0.05
     notable_r2: float = 0.1
+    #: Means whose spread is a smaller share of them differ by rounding only.
+    constant_within: float = 1e-12
 
 
 @dataclass(frozen=True)

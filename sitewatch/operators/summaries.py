@@ -46,7 +46,7 @@ def trend_lines(daily: DataFrame, cfg: config.TrendConfig = config.DEFAULT_TREND
     """Least-squares line through each (station, sensor)'s daily means.
 
     The regressor is the position among days that have values, so missing
-    days are skipped.  R squared is 0 for constant means.
+    days are skipped.  R squared is 0 for means that differ by rounding only.
     """
     w = Window.partitionBy("station_id", "sensor").orderBy("day")
     numbered = daily.withColumn("_x", (F.row_number().over(w) - 1).cast("double"))
@@ -54,11 +54,11 @@ def trend_lines(daily: DataFrame, cfg: config.TrendConfig = config.DEFAULT_TREND
         F.regr_slope("mean", "_x").alias("slope_per_day"),
         F.regr_intercept("mean", "_x").alias("intercept"),
         F.regr_r2("mean", "_x").alias("_r2"),
-        F.regr_syy("mean", "_x").alias("_syy"),
+        (F.max("mean") - F.min("mean") <= cfg.constant_within * F.max(F.abs("mean"))).alias("_constant"),
         F.count(F.lit(1)).alias("data_points"),
     ).filter(F.col("data_points") >= cfg.min_days)
     slope = F.col("slope_per_day")
-    r2 = F.when(F.col("_syy") == 0, F.lit(0.0)).otherwise(F.col("_r2"))
+    r2 = F.when(F.col("_constant"), F.lit(0.0)).otherwise(F.col("_r2"))
     return fit.select(
         "station_id",
         "sensor",

@@ -249,7 +249,7 @@ d AS (
 n AS (SELECT *, CAST(row_number() OVER (PARTITION BY station_id, sensor ORDER BY day) - 1 AS DOUBLE) AS x FROM d),
 f AS (
   SELECT station_id, sensor, regr_slope(mean, x) AS slope_per_day, regr_intercept(mean, x) AS intercept,
-    CASE WHEN regr_syy(mean, x) = 0 THEN 0.0 ELSE regr_r2(mean, x) END AS r_squared, count(*) AS data_points
+    CASE WHEN max(mean) - min(mean) <= 1e-12 * max(abs(mean)) THEN 0.0 ELSE regr_r2(mean, x) END AS r_squared, count(*) AS data_points
   FROM n GROUP BY ALL HAVING count(*) >= 2
 )
 SELECT *, CASE WHEN slope_per_day > 0.01 THEN 'increasing' WHEN slope_per_day < -0.01 THEN 'decreasing' ELSE 'stable' END AS direction,

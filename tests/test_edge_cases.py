@@ -283,3 +283,21 @@ def test_downsample_keeps_the_oldest_thousand(spark):
     kept = S.downsample_positions(station_sequence(r, num_chunks=4), 1000)
     pos = sorted(x["position"] for x in kept.collect())
     assert pos == list(range(1000))
+
+
+def test_constant_sensors_have_no_trend(spark):
+    rows, n = [], 0
+    for day in range(5):
+        for i in range(3 + 7 * day):
+            n += 1
+            rows.append((n, "ST-1", day * 86_400 + i * 60, 0.1, 17.3, 410.1))
+    found = S.daily_trends(readings(spark, rows)).collect()
+    assert [r["r_squared"] for r in found] == [0.0] * 3
+
+
+def test_inbox_keeps_severe_alerts_before_new_ones(spark):
+    at = [dt.datetime(2025, 1, 6) + dt.timedelta(minutes=i) for i in range(150)]
+    rows = [("ST-1", i, t, "High" if i < 50 else "Medium") for i, t in enumerate(at)]
+    alerts = spark.createDataFrame(rows, "station_id string, alert_number int, ts timestamp, severity string")
+    kept = {r["alert_number"] for r in A.retain_alerts(alerts).collect()}
+    assert kept == {*range(50), *range(100, 150)}
