@@ -93,7 +93,7 @@ def stream_sensor_snapshot(spark: SparkSession, data_dir: str, slices: int = 3)
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("station_id", "sensor", "b.value", "b.ts", "b.msg_id")
         changed.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-        current = read_latest_version(spark, serving, schema)
+        current = read_latest_version(spark, serving, schema, before=batch_id)
         merged = current.join(changed.select("station_id", "sensor"), ["station_id", "sensor"], "left_anti").unionByName(changed)
         write_version(merged, serving, batch_id)
 
@@ -151,7 +151,7 @@ def stream_cooldown(spark: SparkSession, data_dir: str, slices: int = 3, cooldow
         new.write.mode("overwrite").parquet(f"{cands_dir}/batch={batch_id}")
         everything = spark.read.parquet(cands_dir).select(*cols).dropDuplicates(["reading_id", "title"])
         since = new.groupBy(*keys).agg(F.min("ts").alias("_t0"))
-        before = read_latest_version(spark, emitted_dir, schema)
+        before = read_latest_version(spark, emitted_dir, schema, before=batch_id)
         tagged = before.join(since, keys, "left")
         kept = tagged.filter(F.col("_t0").isNull() | (F.col("ts") < F.col("_t0"))).drop("_t0")
         seeds = (
@@ -179,13 +179,13 @@ def stream_cooldown(spark: SparkSession, data_dir: str, slices: int = 3, cooldow
 def _daily_sink(spark, daily_dir: str, schema: str, after=None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("station_id", "sensor", "day", "mean", "n_values", "first_ts", "last_ts")
-        current = read_latest_version(spark, daily_dir, schema)
+        current = read_latest_version(spark, daily_dir, schema, before=batch_id)
         merged = current.join(changed.select("station_id", "sensor", "day"), ["station_id", "sensor", "day"], "left_anti").unionByName(
             changed
         )
         write_version(merged, daily_dir, batch_id)
         if after is not None:
-            after(read_latest_version(spark, daily_dir, schema), batch_id)
+            after(read_latest_version(spark, daily_dir, schema, before=batch_id + 1), batch_id)
 
     return sink
 
@@ -267,7 +267,7 @@ def stream_incident_conditions(spark: SparkSession, data_dir: str, slices: int =
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest_version(spark, out_dir, schema)
+        current = read_latest_version(spark, out_dir, schema, before=batch_id)
         merged = current.join(batch.select("incident_id"), "incident_id", "left_anti").unionByName(batch.select(*current.columns))
         write_version(merged, out_dir, batch_id)
 
@@ -312,7 +312,7 @@ def _feature_stream(spark: SparkSession, t: Tables, version: str):
     proc = ST.feature_processor(base.mean, base.std, pct_scale=model.pct_scale)
 
     def features(stream: DataFrame) -> DataFrame:
-        r = _distinct_readings_stream(stream).select("reading_id", "station_id", "site_id", "ts", *config.SENSORS)
+        r = _distinct_readings_stream(stream).select("reading_id", "station_id", "site_id", "ts", "received_at", *config.SENSORS)
         return r.groupBy("station_id").applyInPandasWithState(
             proc, ST.features_output(), ST.FEATURE_STATE, "append", GroupStateTimeout.NoTimeout
         )
@@ -321,7 +321,7 @@ def _feature_stream(spark: SparkSession, t: Tables, version: str):
 
 
 def stream_features(spark: SparkSession, data_dir: str, model_version: str = M.DEFAULT_VERSION, slices: int = 3) -> DataFrame:
-    """The 27 features per arriving reading, from per-station state."""
+    """The 27 features per reading, from the readings of its station that arrived before it."""
     t = Tables(spark, data_dir)
     features, _ = _feature_stream(spark, t, model_version)
     run = new_run(spark, "stream_features")
@@ -342,7 +342,7 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str, model_version: str =
     out = run.out("alerts")
 
     def build(stream: DataFrame):
-        scored = M.score(features(stream).filter(~F.col("late")), model)
+        scored = M.score(features(stream), model)
         return M.risk_alerts(scored).writeStream.format("parquet").option("path", out).outputMode("append")
 
     replay(spark, run, t.readings, "received_at", build, slices)
@@ -420,7 +420,7 @@ def live_alert_stream(spark: SparkSession, data_dir: str, model_version: str = M
 
     def as_readings(df: DataFrame) -> DataFrame:
         return df.filter(~F.col("late")).select(
-            F.col("msg_id").alias("reading_id"), "station_id", "site_id", "ts", *config.SENSORS
+            F.col("msg_id").alias("reading_id"), "station_id", "site_id", "ts", F.col("ts").alias("received_at"), *config.SENSORS
         )
 
     risk_dir, viol_dir = run.out("risk"), run.out("violations")
@@ -429,12 +429,12 @@ def live_alert_stream(spark: SparkSession, data_dir: str, model_version: str = M
         .groupBy("station_id")
         .applyInPandasWithState(proc, ST.features_output(), ST.FEATURE_STATE, "append", GroupStateTimeout.NoTimeout)
     )
-    scored = M.risk_alerts(M.score(risk.filter(~F.col("late")), model))
+    scored = M.risk_alerts(M.score(risk, model))
     run_available(scored.writeStream.format("parquet").option("path", risk_dir), f"{run.root}/ck_risk")
     viol = TH.violation_candidates(as_readings(stream_of(spark, schema, readings_dir)), rules)
     viol = A.violation_alert_columns(viol.drop("type"))
     run_available(viol.writeStream.format("parquet").option("path", viol_dir), f"{run.root}/ck_violations")
-    red = A.apply_cooldown(_read(spark, viol_dir), ["station_id", "title", "type"], ["ts", "reading_id"])
+    red = _read(spark, viol_dir)
     yellow = _read(spark, risk_dir).select(
         "station_id",
         "reading_id",
@@ -445,6 +445,7 @@ def live_alert_stream(spark: SparkSession, data_dir: str, model_version: str = M
         F.format_string("Trend-based hazard detected at %s with risk probability %.2f", F.col("alert_trigger_time").cast("string"), "risk_prob_at_trigger").alias("description"),
     )
     feed = red.select("station_id", "reading_id", "ts", "sensor_pos", "title", "type", "description").unionByName(yellow)
+    feed = A.apply_cooldown(feed, ["station_id", "title", "type"], ["ts", "reading_id"])
     feed = A.number_per_key(feed, "station_id", ["ts", "reading_id", "sensor_pos"])
     feed = feed.withColumns(
         {

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sitewatch.session import scratch_path
+from sitewatch.sources.sinks import read_if_stored
 
 
 @dataclass(frozen=True)
@@ -85,17 +86,22 @@ def replay(
         run_available(build(stream_of(spark, schema, run.landing)), checkpoint or run.checkpoint)
 
 
-def read_latest_version(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Rows of the newest ``v=<n>`` version written by a versioned sink."""
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:
+def read_latest_version(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of the newest ``v=<n>`` version, or of the newest one below ``before``.
+
+    A batch reads the version before its own, so writing it again after a restart
+    starts from the same rows.
+    """
+    stored = read_if_stored(spark, folder)
+    if stored is None:
         return spark.createDataFrame([], schema)
-    latest = df.agg(F.max("v")).first()[0]
-    return df.filter(F.col("v") == latest).drop("v")
+    if before is not None:
+        stored = stored.filter(F.col("v") < before)
+    latest = stored.agg(F.max("v")).first()[0]
+    return stored.filter(F.col("v") == latest).drop("v")
 
 
 def write_version(df: DataFrame, folder: str, version: int) -> None:
-    """Write one complete version of a small serving table; rewriting the
-    same version after a restart replaces it, so each batch is idempotent."""
+    """Write one complete version of a serving table, in place of the same version
+    if a restart repeats its batch."""
     df.write.mode("overwrite").parquet(f"{folder}/v={version}")

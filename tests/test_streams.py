@@ -1,9 +1,14 @@
 """Streaming jobs, replayed over several restarts, equal their batch twins."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from sitewatch.plans import batch
+from sitewatch.sources.messages import decode_messages
 from sitewatch.streaming import jobs
+from sitewatch.streaming.replay import read_latest_version, write_version
 from tests.compare import frames_equal
 
 
@@ -37,7 +42,6 @@ def test_stream_incident_conditions_equal_batch(spark, sf0001):
 
 
 def test_decoded_messages_drop_copies_and_junk(spark, sf0001):
-    from sitewatch.sources.messages import decode_messages
     from sitewatch.sources.tables import read_table
 
     got = jobs.decode_message_stream(spark, sf0001)
@@ -62,3 +66,37 @@ def test_aligned_stream_carries_latest_values(spark, sf0001):
         return tuple(None if v != v else v for v in t)
 
     assert {k: clean(v) for k, v in got.items()} == {k: clean(v) for k, v in expected.items()}
+
+
+def test_features_and_risk_alerts_dont_depend_on_where_batches_end(spark, sf0001):
+    for job in (jobs.stream_features, jobs.stream_risk_alerts):
+        whole, cut = job(spark, sf0001, slices=1), job(spark, sf0001, slices=3)
+        assert not same(whole, cut, whole.columns)
+    features = jobs.stream_features(spark, sf0001, slices=2)
+    readings = batch.Tables(spark, sf0001).readings
+    assert features.count() == readings.select("reading_id").distinct().count()
+
+
+def test_a_repeated_batch_writes_the_same_version(spark, tmp_path):
+    folder, schema = str(tmp_path / "serving"), "n long"
+
+    def add(rows, version):
+        current = read_latest_version(spark, folder, schema, before=version)
+        write_version(current.union(spark.createDataFrame(rows, schema)), folder, version)
+
+    for rows, version in (([(1,)], 0), ([(2,)], 1), ([(2,)], 1), ([(3,)], 2), ([(3,)], 2)):
+        add(rows, version)
+    assert sorted(r[0] for r in read_latest_version(spark, folder, schema).collect()) == [1, 2, 3]
+
+
+def test_unreadable_serving_tables_raise(spark, tmp_path):
+    (tmp_path / "v=0").mkdir()
+    (tmp_path / "v=0" / "part.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_latest_version(spark, str(tmp_path), "n long").collect()
+
+
+def test_bytes_that_arent_text_are_invalid_values(spark):
+    rows = [(1, "sites/S/ST/temperature", payload, dt.datetime(2025, 1, 6), False) for payload in (b"\xff\xfe1", b" 21.5\n", b"")]
+    messages = spark.createDataFrame(rows, "msg_id long, topic string, payload binary, arrived_at timestamp, retained boolean")
+    assert [r["value"] for r in decode_messages(messages).collect()] == [None, 21.5, None]
