@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewatch import config
-from sitewatch.functions.columns import canonical_incident_type
+from sitewatch.functions.columns import canonical_incident_type, seconds_between
+from sitewatch.operators.thresholds import load_rules
 from sitewatch.sources.readings import clean_readings
 
 HOUR_US = 3_600_000_000
@@ -206,3 +207,29 @@ def class_weights(labels: DataFrame) -> DataFrame:
         "n_rows",
         (total / (F.lit(2.0) * F.col("n_rows"))).alias("weight"),
     )
+
+
+def incident_warnings(
+    readings: DataFrame, incidents: DataFrame, rules: DataFrame, profile: str = "live", cfg: config.RiskConfig = config.DEFAULT_RISK
+) -> DataFrame:
+    """Per incident: readings and threshold violations in the look-back window, and the
+    seconds that the first violation came before the incident. Incidents without
+    readings have counts of 0."""
+    broken = F.lit(0)
+    for rule in load_rules(rules, profile).values():
+        for bound, is_broken in ((rule.max_value, F.col(rule.sensor) > F.lit(rule.max_value)), (rule.min_value, F.col(rule.sensor) < F.lit(rule.min_value))):
+            if bound is not None:
+                broken = broken + F.coalesce(is_broken, F.lit(False)).cast("long")
+    found = pre_incident_pairs(readings, incidents, cfg).withColumn("_broken", broken)
+    counts = found.groupBy("incident_id").agg(
+        F.count("*").alias("n_readings"),
+        F.sum("_broken").alias("n_violations"),
+        F.min(F.when(F.col("_broken") > 0, F.col("ts"))).alias("first_violation_ts"),
+    )
+    return (
+        clean_incidents(incidents)
+        .select("incident_id", "site_id", "occurred_at")
+        .join(counts, "incident_id", "left")
+        .fillna(0, ["n_readings", "n_violations"])
+        .withColumn("lead_seconds", seconds_between(F.col("occurred_at"), F.col("first_violation_ts")))
+    )

@@ -84,6 +84,18 @@ def daily_trends(readings: DataFrame, cfg: config.TrendConfig = config.DEFAULT_T
     return trend_lines(daily, cfg)
 
 
+def daily_trend_forecast(readings: DataFrame, cfg: config.TrendConfig = config.DEFAULT_TRENDS) -> DataFrame:
+    """Value of each daily trend line one day past its last day with values."""
+    last = daily_means(readings).groupBy("station_id", "sensor").agg(F.max("day").alias("last_day"))
+    return daily_trends(readings, cfg).join(last, ["station_id", "sensor"]).select(
+        "station_id",
+        "sensor",
+        "last_day",
+        F.date_add("last_day", 1).alias("forecast_day"),
+        (F.col("intercept") + F.col("slope_per_day") * F.col("data_points")).alias("forecast"),
+    )
+
+
 def sensor_correlation(readings: DataFrame, sensors=config.SENSORS) -> DataFrame:
     """Pearson correlation of each sensor pair per station over complete pairs."""
     r = distinct_readings(readings, ["station_id", *sensors])

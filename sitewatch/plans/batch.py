@@ -278,6 +278,15 @@ def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.daily_trends(Tables(spark, data_dir).readings)
 
 
+def daily_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.daily_trend_forecast(Tables(spark, data_dir).readings)
+
+
+def incident_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return I.incident_warnings(t.readings, t.incidents, t.threshold_rules)
+
+
 def sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sensor_correlation(Tables(spark, data_dir).readings)
 

@@ -410,3 +410,23 @@ SELECT incident_id, site_id, occurred_at,
   severity
 FROM incidents WHERE occurred_at IS NOT NULL
 """
+
+DAILY_TREND_FORECAST_SQL = f"""
+WITH trends AS ({DAILY_TRENDS_SQL}),
+days AS ({DAILY_MEANS_SQL})
+SELECT station_id, sensor, max(day) AS last_day, max(day) + 1 AS forecast_day,
+  any_value(intercept + slope_per_day * data_points) AS forecast
+FROM trends JOIN days USING (station_id, sensor) GROUP BY station_id, sensor
+"""
+
+INCIDENT_WARNINGS_SQL = f"""
+WITH {_PAIRS}, {_violations('live')},
+n AS (SELECT incident_id, count(*) AS n_readings FROM pairs GROUP BY ALL),
+v AS (
+  SELECT p.incident_id, count(*) AS n_violations, min(v.ts) AS first_violation_ts
+  FROM pairs p JOIN violations v USING (reading_id) GROUP BY ALL
+)
+SELECT i.incident_id, i.site_id, i.occurred_at, coalesce(n_readings, 0) AS n_readings, coalesce(n_violations, 0) AS n_violations,
+  first_violation_ts, (epoch_us(i.occurred_at) - epoch_us(first_violation_ts)) / 1e6 AS lead_seconds
+FROM incidents i LEFT JOIN n USING (incident_id) LEFT JOIN v USING (incident_id) WHERE i.occurred_at IS NOT NULL
+"""

@@ -112,6 +112,26 @@ def stream_sensor_snapshot(spark: SparkSession, data_dir: str, slices: int = 3)
 
 
 # ------------------------------------------------------------ readings
+def stream_latest_readings(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
+    """Serving table of each station's latest measured value per sensor, by measurement time."""
+    run = new_run(spark, "latest_readings")
+    serving = run.out("serving")
+    schema = "station_id string, sensor string, value double, ts timestamp, reading_id bigint"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        current = read_latest_version(spark, serving, schema, before=batch_id)
+        merged = current.unionByName(batch.select(*current.columns))
+        best = merged.groupBy("station_id", "sensor").agg(F.max_by(F.struct("value", "ts", "reading_id"), F.struct("ts", "reading_id")).alias("b"))
+        write_version(best.select("station_id", "sensor", "b.*"), serving, batch_id)
+
+    def build(stream: DataFrame):
+        values = S.unpivot_sensors(clean_readings(stream), ["station_id", "ts", "reading_id"])
+        return values.filter(F.col("value").isNotNull()).writeStream.foreachBatch(sink)
+
+    replay(spark, run, Tables(spark, data_dir).readings, "received_at", build, slices)
+    return read_latest_version(spark, serving, schema)
+
+
 def stream_violations(spark: SparkSession, data_dir: str, profile: str = "live", slices: int = 3) -> DataFrame:
     """Live-profile violations appended once each as readings arrive."""
     t = Tables(spark, data_dir)
@@ -462,6 +482,7 @@ __all__ = [
     "decode_message_stream",
     "align_sensor_stream",
     "stream_sensor_snapshot",
+    "stream_latest_readings",
     "stream_violations",
     "stream_cooldown",
     "stream_daily_means",

@@ -29,6 +29,11 @@ def test_stream_cooldown_equals_batch_feed(spark, sf0001):
     assert not same(got, want, cols)
 
 
+def test_stream_latest_readings_equal_batch(spark, sf0001):
+    got = jobs.stream_latest_readings(spark, sf0001)
+    assert not same(got, batch.latest_readings(spark, sf0001), got.columns)
+
+
 def test_stream_daily_means_equal_batch(spark, sf0001):
     got = jobs.stream_daily_means(spark, sf0001)
     want = batch.daily_means(spark, sf0001)
