@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from sitewatch.llm.components import connected_components
-from sitewatch.llm.text import mix64, utf8
+from sitewatch.llm.text import mix64, slices, utf8
 from sitewatch.sources.sinks import write_table
 
 WORDS = 5
@@ -133,7 +133,7 @@ def describe_texts(df: DataFrame, key: str, text: str) -> DataFrame:
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingler.shingles(x.as_py()) for x in batch.column(1)]
             columns = [
                 batch.column(0),
@@ -170,25 +170,24 @@ def tiles(df: DataFrame, text: str, common: np.ndarray) -> DataFrame:
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, common = Shingler(), last.value
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1_000):
-                firsts, nodes, sizes = [np.zeros(0, np.uint64)], [], []
-                for x in whole.column(0).slice(start, 1_000):
-                    found = shingler.shingles(x.as_py())
-                    if not len(found):
-                        continue
-                    size = prefix_size(len(found))
-                    if len(common):
-                        short = short_hash(found)
-                        is_common = common[np.searchsorted(common, short) % len(common)] == short
-                        first = np.concatenate([found[~is_common][:size], found[is_common]])[:size]
-                    else:
-                        first = found[:size]
-                    firsts.append(first >> np.uint64(64 - TILE_BITS))
-                    nodes.append(np.full(len(first), set_id(found)))
-                    sizes.append(np.full(len(first), len(found)))
-                columns = [np.concatenate(firsts).view(np.int64), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (nodes, sizes))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "n"])
+        for batch in slices(batches):
+            firsts, nodes, sizes = [np.zeros(0, np.uint64)], [], []
+            for x in batch.column(0):
+                found = shingler.shingles(x.as_py())
+                if not len(found):
+                    continue
+                size = prefix_size(len(found))
+                if len(common):
+                    short = short_hash(found)
+                    is_common = common[np.searchsorted(common, short) % len(common)] == short
+                    first = np.concatenate([found[~is_common][:size], found[is_common]])[:size]
+                else:
+                    first = found[:size]
+                firsts.append(first >> np.uint64(64 - TILE_BITS))
+                nodes.append(np.full(len(first), set_id(found)))
+                sizes.append(np.full(len(first), len(found)))
+            columns = [np.concatenate(firsts).view(np.int64), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (nodes, sizes))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "n"])
 
     rows = df.select(utf8(text)).mapInArrow(placed, "shingle long, node long, n long")
     tile = Window.partitionBy("shingle")
@@ -215,7 +214,7 @@ def packed_texts(df: DataFrame, key: str, text: str, wanted: DataFrame) -> DataF
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, found = Shingler(), shared.value
-        for batch in batches:
+        for batch in slices(batches):
             place = batch.column(0).to_numpy()
             batch = batch.filter(pa.array(found[place // 8] >> (place % 8).astype(np.uint8) & 1 == 1))
             texts = batch.column(2).to_pylist()

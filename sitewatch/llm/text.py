@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,13 @@ def row_batches(frames: Iterator, rows: int) -> Iterator:
             yield frame.iloc[start : start + rows]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into ones of at most ``rows`` rows, which bounds a task's memory."""
+    for batch in batches:
+        for start in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(start, rows)
+
+
 def training_rows(df: DataFrame, key: str, folds: int, held: int) -> Column:
     """True for rows whose key, as text, isn't in the held-out fold."""
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds)) != held
