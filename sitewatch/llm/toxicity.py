@@ -45,7 +45,7 @@ BEGINNINGS = range(3, 10)
 #: A sign must occur in so many labelled toxic texts.
 LEAST_TEXTS = 4
 SIGNS = 100_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def character_model(df: DataFrame, text: str = "text") -> np.ndarray:
