@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from sitewatch.llm.text import utf8
 
 #: Words whose ids a task remembers at most; the memory is emptied beyond it.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 STRIPE_BYTES = 16 << 20
 INDEX_ROWS = 1_000
 
@@ -32,35 +32,72 @@ def word_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def load_vocabulary(spark: SparkSession, tokenizer_file: str):
-    """The tokenizer's definition as a broadcast, so executors need no such file."""
-    return spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
-
-
-def text_encoder(vocabulary: str) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from texts to their ids as little-endian unsigned 32-bit integers.
+class TextEncoder:
+    """Encodes texts to ids, held as little-endian unsigned 32-bit integers.
 
     The vocabulary never joins text across white space, so each distinct word is
     encoded once and texts are put together from their words.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary)
-    known: dict[bytes, bytes] = {}
 
-    def encode(texts: list[bytes]) -> list[bytes]:
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        vocabulary_ids = self.tokenizer.get_vocab().items()
+        self.ends = np.zeros(max(i for _, i in vocabulary_ids) + 1, bool)
+        self.ends[[i for token, i in vocabulary_ids if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add new words. Full stops and commas after letters are always a token of their own."""
+        stems, ended, other = set(), [], []
+        for word in words:
+            stem = word.rstrip(b".,")
+            if not (stem.isalpha() or stem.decode("utf-8", "replace").isalpha()):
+                other.append(word)
+            elif stem == word:
+                stems.add(word)
+            else:
+                stems.add(stem)
+                ended.append((word, stem, word[len(stem) :]))
+        other += {mark for *_, mark in ended}
+        plain = list(stems.difference(self.known))
+        # Many words are encoded as one text. It is cut where words end, if each has one end.
+        for start in range(0, len(plain), 1_000):
+            part = plain[start : start + 1_000]
+            ids = self._ids([b" ".join(part).decode("utf-8", "replace")])[0]
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) != len(part):
+                other += part
+                continue
+            data, cuts = ids.tobytes(), [0, *(ends * 4).tolist()]
+            self.known.update((word, data[a:b]) for word, a, b in zip(part, cuts, cuts[1:]))
+        for start in range(0, len(other), 10_000):
+            part = other[start : start + 10_000]
+            self.known.update(zip(part, (x.tobytes() for x in self._ids([w.decode("utf-8", "replace") for w in part]))))
+        self.known.update((word, self.known[stem] + self.known[mark]) for word, stem, mark in ended)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         # Special tokens are case-sensitive, all other text is lower-cased anyway.
         split = [t.split() if b"<|" in t else t.lower().split() for t in texts]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            for word, e in zip(part, encoded):
-                known[word] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    return encode
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+def load_vocabulary(spark: SparkSession, tokenizer_file: str):
+    """The tokenizer's definition as a broadcast, so executors need no such file."""
+    return spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text()})
+
+
+def text_encoder(vocabulary: dict) -> Callable[[list[bytes]], list[bytes]]:
+    """The encoder of a loaded vocabulary. A worker keeps it, and its words, for its next tasks."""
+    if "encoder" not in vocabulary:
+        vocabulary["encoder"] = TextEncoder(vocabulary["definition"])
+    return vocabulary["encoder"].encode
 
 
 def write_token_files(
