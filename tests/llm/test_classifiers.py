@@ -54,6 +54,18 @@ def test_toxicity_finds_disguised_insults_in_held_out_texts(spark):
     assert all(scores[len(texts) + i] < 0.5 for i in range(len(ODD_TEXTS)))
 
 
+def test_toxicity_finds_insults_tied_to_words_or_split_by_gaps(spark):
+    # Made-up texts. The labelled ones hold plain insults only; "pump kin" is usual in clean ones.
+    insults = ["loser", "moron", "idiot", "pumpkin"]
+    labelled = [f"{sentence(i)} {insults[i // 4 % 4] if i % 4 == 0 else 'pump kin'} {sentence(i + 1)}" for i in range(400)]
+    hidden = ["total-loser", "a m o r o n", "id iot", "<b>idiot</b>", "i d  i  o t", "a m 0 r 0 n", "lo ser s", "total-i.d.i.o.t"]
+    clean = ["pump kin", "total-word", "a w o r d", "id", "<b>word</b>"]
+    df = documents(spark, [*labelled, *(f"{sentence(7)} {x} {sentence(8)}" for x in [*hidden, *clean])])
+    model = toxicity.fit_toxicity(df, _labels(spark, [(i, 1, int(i % 4 == 0)) for i in range(400)]), F.lit(True))
+    scores = _scores(df, toxicity.toxicity_scorer(df, model))
+    assert [x for i, x in enumerate([*hidden, *clean], 400) if scores[i] >= 0.5] == hidden
+
+
 @pytest.mark.parametrize(
     ("disguised", "plain"),
     [("gr1mble", "grimble"), ("s.n.o.r.f", "snorf"), ("grimbleeee", "grimble"), ("gr!mbl3", "grimble"), ("grimble", "grimble"), ("(snorf)", "snorf"), ("2024", "2024")],
