@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from sitewatch.llm.text import utf8
 from sitewatch.llm.token_files import load_vocabulary, text_encoder
 
-#: Lengths are rounded up to one of so many steps per doubling, so the histogram
-#: stays small at any corpus size and rounding adds under one step of padding.
-STEPS_PER_DOUBLING = 64
 #: Rows whose order within a bucket one task works out.
 ROWS_PER_RUN = 100_000
 
@@ -28,7 +25,8 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int)
     """Upper bounds of at most ``n_buckets`` buckets with the least total padded length.
 
     ``lengths`` are distinct and ascending. ``best[i]`` is the least padded length of
-    the first ``i`` of them; each round allows one bucket more.
+    the first ``i`` of them; each round allows one bucket more. The last bucket of a
+    longer range never starts earlier, so the middle one's start halves the search.
     """
     n = len(lengths)
     rows = np.concatenate([[0], np.cumsum(counts)])
@@ -38,10 +36,17 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int)
     for _ in range(min(n_buckets, n)):
         cost, cut = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
         cost[0] = 0
-        for i in range(1, n + 1):
-            options = best[:i] + (rows[i] - rows[:i]) * lengths[i - 1]
-            cut[i] = np.argmin(options)
-            cost[i] = options[cut[i]]
+        ranges = [(1, n, 0, n - 1)]
+        while ranges:
+            first, last, low, high = ranges.pop()
+            if first > last:
+                continue
+            i = (first + last) // 2
+            starts = slice(low, min(high, i - 1) + 1)
+            options = best[starts] + (rows[i] - rows[starts]) * lengths[i - 1]
+            at = int(np.argmin(options))
+            cut[i], cost[i] = low + at, options[at]
+            ranges += [(first, i - 1, low, low + at), (i + 1, last, low + at, high)]
         best = cost
         cuts.append(cut)
     bounds, end = [], n
@@ -78,18 +83,15 @@ def pack_batches(
     as 0. Repeated rows are packed each; an empty table stays empty. ``df`` is read
     three times and must return the same rows, so pass a stored table.
     """
-    step = F.greatest(F.lit(1.0), F.pow(2.0, F.ceil(F.log2(F.greatest("_length", F.lit(1)) / STEPS_PER_DOUBLING))))
-    rows = df.select(key, F.coalesce(F.col(length), F.lit(0)).cast("long").alias("_length")).withColumn(
-        "_rounded", (F.ceil(F.col("_length") / step) * step).cast("long")
-    )
-    histogram = sorted(map(tuple, rows.groupBy("_rounded").count().collect()))
+    rows = df.select(key, F.coalesce(F.col(length), F.lit(0)).cast("long").alias("_length"))
+    histogram = sorted(map(tuple, rows.groupBy("_length").count().collect()))
     if not histogram:
         histogram = [(0, 0)]
     lengths, counts = (np.array(x, np.int64) for x in zip(*histogram))
     bounds = optimal_boundaries(lengths, counts, n_buckets)
     bucket = F.lit(None).cast("int")
     for i in reversed(range(len(bounds))):
-        bucket = F.when(F.col("_rounded") <= bounds[i], i).otherwise(bucket)
+        bucket = F.when(F.col("_length") <= bounds[i], i).otherwise(bucket)
     runs = int(counts.sum()) // ROWS_PER_RUN + 1
     placed = rows.withColumn("bucket", bucket).withColumn("_run", F.pmod(F.xxhash64(key, "_length"), F.lit(runs)))
     # Buckets are split into runs of hashed rows; each run starts where the one before ends.

@@ -47,6 +47,16 @@ def test_every_row_gets_a_place_within_the_budget(spark, monkeypatch):
         assert len({len(batches[bucket, n]) for n in numbers[:-1]}) <= 1
 
 
+def test_long_rows_are_padded_to_the_longest_of_their_bucket(spark):
+    lengths = [*range(1_001, 1_300, 7), 5_003, 5_011, 70_001]
+    df = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, n_tokens long")
+    found = packing.pack_batches(df, n_buckets=5).collect()
+    longest = defaultdict(int)
+    for r in found:
+        longest[r["bucket"]] = max(longest[r["bucket"]], r["n_tokens"])
+    assert len(longest) == 5 and all(r["padded_length"] == longest[r["bucket"]] for r in found)
+
+
 def test_no_rows(spark):
     assert packing.pack_batches(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
 
