@@ -10,8 +10,11 @@ from sitewatch.llm import (
     lattice,
     licenses,
     packing,
+    periods,
     quality,
+    resampling,
     sharding,
+    simhash,
     similarity,
     token_files,
     topk,
@@ -103,3 +106,31 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with every benchmark item that it quotes."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document its longest periodic run, and digests of all runs and of the text without repeats."""
+    found = periods.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("_longest", longest).select("*", "_longest.*")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("col2")).alias("start"),
+        "length",
+        "period",
+        F.floor(1000 * F.col("length") / F.col("period")).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all longer documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.draw_like(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_with_close_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in four bits at most."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ _ALNUM = bytes(
     b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)
 )
 
+_WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
 
 def utf8(column: str) -> Column:
     """The UTF-8 bytes of a text column; a null text is empty."""
@@ -56,3 +60,29 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
 def training_rows(df: DataFrame, key: str, folds: int, held: int) -> Column:
     """True for rows whose key, as text, isn't in the held-out fold."""
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds)) != held
+
+
+def sized_slices(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that a binary column holds ``size`` bytes or one row at most."""
+    for batch in batches:
+        if not batch.num_rows:
+            yield batch
+            continue
+        lengths = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths)
+        start = 0
+        while start < len(ends):
+            before = ends[start] - lengths[start]
+            end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def word_blocks(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Words between ASCII white space in turn, in lists that hold about ``size`` bytes."""
+    start = 0
+    while start < len(text):
+        found = _WHITE_SPACE.search(text, start + size)
+        end = found.start() if found else len(text)
+        yield text[start:end].split()
+        start = end
