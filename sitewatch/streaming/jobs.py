@@ -3,8 +3,8 @@
 Each job builds a Structured Streaming query, replays the source table in
 arrival order through it (restarting from the checkpoint after every slice)
 and returns the final state of its sink.  Sinks are either append-only
-Parquet (exactly-once through the checkpoint) or small serving tables
-written per batch id from ``foreachBatch`` (idempotent on replay).
+Parquet (exactly-once through the checkpoint) or serving tables, to which
+``foreachBatch`` gives each batch once.
 """
 
 from __future__ import annotations
@@ -22,13 +22,19 @@ from sitewatch.operators import summaries as S
 from sitewatch.operators import thresholds as TH
 from sitewatch.sources.messages import decode_messages
 from sitewatch.sources.readings import clean_readings
+from sitewatch.sources.serving import ServingTable
 from sitewatch.sources.tables import Tables
 from sitewatch.streaming import state as ST
-from sitewatch.streaming.replay import new_run, read_latest_version, replay, stream_of, write_version, run_available
+from sitewatch.streaming.ordered import AlignSensors, Cooldown, with_clock
+from sitewatch.streaming.replay import arrival_slices, new_run, replay, replay_in_order, run_available, stream_of
 
 # Redelivered copies repeat the arrival time, so deduplication keyed on it
 # can drop its state once the arrival watermark passes.
-ARRIVAL_DELAY = "10 minutes"
+ARRIVAL_DELAY = "2 days"
+#: How much later than newer ones a message may arrive and still find its place.
+MESSAGE_LATENESS = "1 DAY"
+#: Readings are measured up to two days before they arrive.
+READING_LATENESS = "3 DAYS"
 
 
 def _distinct_readings_stream(stream: DataFrame) -> DataFrame:
@@ -63,39 +69,40 @@ def decode_message_stream(spark: SparkSession, data_dir: str, slices: int = 3) -
     return _read(spark, values).select("msg_id", "site_id", "station_id", "sensor", "value", "ts")
 
 
-def _aligned(spark: SparkSession, data_dir: str, slices: int, name: str) -> tuple[DataFrame, object]:
+def _slices(table: DataFrame, time: str, slices: int) -> list[DataFrame]:
+    return [table.filter(cond) for cond in arrival_slices(table, time, slices)]
+
+
+def aligned_messages(spark: SparkSession, parts: list[DataFrame], name: str = "align_sensors") -> tuple[DataFrame, object]:
+    """Wide rows of messages that arrive in ``parts``, in any order, and their run's folders."""
     run = new_run(spark, name)
     out = run.out("wide")
 
-    def build(stream: DataFrame):
-        decoded = decode_messages(stream).filter("valid")
-        wide = decoded.groupBy("station_id").applyInPandasWithState(
-            ST.align_messages, ST.ALIGN_OUTPUT, ST.ALIGN_STATE, "append", GroupStateTimeout.NoTimeout
-        )
+    def build(stream: DataFrame, clock: DataFrame):
+        decoded = decode_messages(stream).filter("valid").select("msg_id", "station_id", "site_id", "sensor", "value", "arrived_at")
+        timed = with_clock(decoded, clock, "arrived_at", MESSAGE_LATENESS)
+        wide = timed.groupBy("station_id").transformWithStateInPandas(AlignSensors(), AlignSensors.output, "Append", "EventTime")
         return wide.writeStream.format("parquet").option("path", out).outputMode("append")
 
-    replay(spark, run, Tables(spark, data_dir).sensor_messages, "arrived_at", build, slices)
+    replay_in_order(spark, run, parts, "arrived_at", MESSAGE_LATENESS, build)
     return _read(spark, out), run
 
 
 def align_sensor_stream(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
     """One wide reading per message with each sensor's latest value at its station."""
-    wide, _ = _aligned(spark, data_dir, slices, "align_sensors")
-    return wide.filter(~F.col("late")).select("msg_id", "station_id", "ts", *config.SENSORS)
+    messages = Tables(spark, data_dir).sensor_messages
+    wide, _ = aligned_messages(spark, _slices(messages, "arrived_at", slices))
+    return wide.select("msg_id", "station_id", "ts", *config.SENSORS)
 
 
 def stream_sensor_snapshot(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
     """Serving table of each station's latest value per sensor."""
     run = new_run(spark, "sensor_snapshot")
-    serving, changes = run.out("serving"), run.out("changes")
     schema = "station_id string, sensor string, value double, ts timestamp, msg_id bigint"
+    serving = ServingTable(spark, run.out("serving"), schema, ["station_id", "sensor"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("station_id", "sensor", "b.value", "b.ts", "b.msg_id")
-        changed.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-        current = read_latest_version(spark, serving, schema, before=batch_id)
-        merged = current.join(changed.select("station_id", "sensor"), ["station_id", "sensor"], "left_anti").unionByName(changed)
-        write_version(merged, serving, batch_id)
+        serving.update(batch_id, batch.select("station_id", "sensor", "b.value", "b.ts", "b.msg_id"))
 
     def build(stream: DataFrame):
         decoded = decode_messages(stream).filter("valid")
@@ -105,8 +112,7 @@ def stream_sensor_snapshot(spark: SparkSession, data_dir: str, slices: int = 3)
         return latest.writeStream.outputMode("update").foreachBatch(sink)
 
     replay(spark, run, Tables(spark, data_dir).sensor_messages, "arrived_at", build, slices)
-    snap = read_latest_version(spark, serving, schema)
-    return snap.select(
+    return serving.read().select(
         "station_id", "sensor", "value", "ts", utc_format(F.col("ts"), config.LAST_UPDATED_FORMAT).alias("last_updated")
     )
 
@@ -115,21 +121,22 @@ def stream_sensor_snapshot(spark: SparkSession, data_dir: str, slices: int = 3)
 def stream_latest_readings(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
     """Serving table of each station's latest measured value per sensor, by measurement time."""
     run = new_run(spark, "latest_readings")
-    serving = run.out("serving")
     schema = "station_id string, sensor string, value double, ts timestamp, reading_id bigint"
+    serving = ServingTable(spark, run.out("serving"), schema, ["station_id", "sensor"])
+
+    def newest(rows: DataFrame) -> DataFrame:
+        best = F.max_by(F.struct("value", "ts", "reading_id"), F.struct("ts", "reading_id"))
+        return rows.groupBy("station_id", "sensor").agg(best.alias("b")).select("station_id", "sensor", "b.*")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest_version(spark, serving, schema, before=batch_id)
-        merged = current.unionByName(batch.select(*current.columns))
-        best = merged.groupBy("station_id", "sensor").agg(F.max_by(F.struct("value", "ts", "reading_id"), F.struct("ts", "reading_id")).alias("b"))
-        write_version(best.select("station_id", "sensor", "b.*"), serving, batch_id)
+        serving.update(batch_id, newest(batch), lambda current, changes: newest(current.unionByName(changes)))
 
     def build(stream: DataFrame):
         values = S.unpivot_sensors(clean_readings(stream), ["station_id", "ts", "reading_id"])
         return values.filter(F.col("value").isNotNull()).writeStream.foreachBatch(sink)
 
     replay(spark, run, Tables(spark, data_dir).readings, "received_at", build, slices)
-    return read_latest_version(spark, serving, schema)
+    return serving.read()
 
 
 def stream_violations(spark: SparkSession, data_dir: str, profile: str = "live", slices: int = 3) -> DataFrame:
@@ -149,69 +156,41 @@ def stream_violations(spark: SparkSession, data_dir: str, profile: str = "live",
     return _read(spark, out)
 
 
-def stream_cooldown(spark: SparkSession, data_dir: str, slices: int = 3, cooldown_seconds: int = 60) -> DataFrame:
-    """Live threshold alerts after the event-time cooldown, exact under late rows.
+def alerts_after_cooldown(spark: SparkSession, parts: list[DataFrame], rules: dict, cooldown_seconds: int = 60) -> DataFrame:
+    """Threshold alerts of readings that arrive in ``parts``, after the cooldown in order of measurement.
 
-    Each batch appends its candidates; for every (station, title, type) that
-    got new candidates, decisions from the earliest new event time on are
-    recomputed, seeded with the last alert emitted before it.  Earlier
-    decisions cannot change, so the emitted table always equals the cooldown
-    over all candidates seen so far, in event-time order.
+    Each (station, title, type) keeps when it last emitted, and the candidates that an
+    earlier one may still come before.
     """
-    t = Tables(spark, data_dir)
-    rules = TH.load_rules(t.threshold_rules, "live")
     run = new_run(spark, "stream_cooldown")
-    cands_dir, emitted_dir = run.out("candidates"), run.out("emitted")
-    keys = ["station_id", "title", "type"]
-    cols = ["station_id", "ts", "reading_id", "sensor_pos", "title", "type"]
-    schema = "station_id string, ts timestamp, reading_id bigint, sensor_pos int, title string, type string"
+    out = run.out("emitted")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*cols)
-        new.write.mode("overwrite").parquet(f"{cands_dir}/batch={batch_id}")
-        everything = spark.read.parquet(cands_dir).select(*cols).dropDuplicates(["reading_id", "title"])
-        since = new.groupBy(*keys).agg(F.min("ts").alias("_t0"))
-        before = read_latest_version(spark, emitted_dir, schema, before=batch_id)
-        tagged = before.join(since, keys, "left")
-        kept = tagged.filter(F.col("_t0").isNull() | (F.col("ts") < F.col("_t0"))).drop("_t0")
-        seeds = (
-            tagged.filter(F.col("_t0").isNotNull() & (F.col("ts") < F.col("_t0")))
-            .groupBy(*keys)
-            .agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), F.struct("ts", "reading_id")).alias("s"))
-            .select(*keys, "s.*")
-            .select(*cols)
+    def build(stream: DataFrame, clock: DataFrame):
+        found = A.violation_alert_columns(TH.violation_candidates(clean_readings(stream), rules).drop("type"))
+        timed = with_clock(found.select("station_id", "title", "type", "ts", "reading_id"), clock, "ts", READING_LATENESS)
+        kept = timed.groupBy("station_id", "title", "type").transformWithStateInPandas(
+            Cooldown(cooldown_seconds), Cooldown.output, "Append", "EventTime"
         )
-        suffix = everything.join(since, keys).filter(F.col("ts") >= F.col("_t0")).drop("_t0").select(*cols)
-        redo = A.apply_cooldown(suffix.unionByName(seeds), keys, ["ts", "reading_id"], cooldown_seconds).select(*cols)
-        merged = kept.unionByName(redo).dropDuplicates(["reading_id", "title"])
-        write_version(merged, emitted_dir, batch_id)
-
-    def build(stream: DataFrame):
-        cand = TH.violation_candidates(clean_readings(stream), rules, keep=("received_at",))
-        cand = cand.withWatermark("received_at", ARRIVAL_DELAY).dropDuplicates(["reading_id", "sensor", "bound", "received_at"])
-        cand = A.violation_alert_columns(cand.drop("type"))
-        return cand.writeStream.foreachBatch(sink)
-
-    replay(spark, run, t.readings, "received_at", build, slices)
-    return read_latest_version(spark, emitted_dir, schema).select("station_id", "ts", "reading_id", "title", "type")
+        return kept.writeStream.format("parquet").option("path", out).outputMode("append")
 
+    replay_in_order(spark, run, parts, "ts", READING_LATENESS, build)
+    return _read(spark, out)
 
-def _daily_sink(spark, daily_dir: str, schema: str, after=None):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("station_id", "sensor", "day", "mean", "n_values", "first_ts", "last_ts")
-        current = read_latest_version(spark, daily_dir, schema, before=batch_id)
-        merged = current.join(changed.select("station_id", "sensor", "day"), ["station_id", "sensor", "day"], "left_anti").unionByName(
-            changed
-        )
-        write_version(merged, daily_dir, batch_id)
-        if after is not None:
-            after(read_latest_version(spark, daily_dir, schema, before=batch_id + 1), batch_id)
 
-    return sink
+def stream_cooldown(spark: SparkSession, data_dir: str, slices: int = 3, cooldown_seconds: int = 60) -> DataFrame:
+    """Live threshold alerts after the event-time cooldown, whatever order readings arrive in."""
+    t = Tables(spark, data_dir)
+    rules = TH.load_rules(t.threshold_rules, "live")
+    return alerts_after_cooldown(spark, _slices(t.readings, "received_at", slices), rules, cooldown_seconds)
 
 
 _DAILY_SCHEMA = "station_id string, sensor string, day date, mean double, n_values bigint, first_ts timestamp, last_ts timestamp"
 
+_TRENDS_SCHEMA = (
+    "station_id string, sensor string, slope_per_day double, intercept double, r_squared double, "
+    "data_points bigint, direction string, strength string"
+)
+
 
 def _daily_stream(stream: DataFrame) -> DataFrame:
     r = _distinct_readings_stream(stream)
@@ -234,41 +213,39 @@ def _daily_stream(stream: DataFrame) -> DataFrame:
 def stream_daily_means(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
     """Per-station daily sensor means, updated per batch, late readings included."""
     run = new_run(spark, "stream_daily_means")
-    daily_dir = run.out("daily")
+    daily = ServingTable(spark, run.out("daily"), _DAILY_SCHEMA, ["station_id", "sensor", "day"])
 
     def build(stream: DataFrame):
-        return _daily_stream(stream).writeStream.outputMode("update").foreachBatch(_daily_sink(spark, daily_dir, _DAILY_SCHEMA))
+        return _daily_stream(stream).writeStream.outputMode("update").foreachBatch(lambda batch, i: daily.update(i, batch))
 
     replay(spark, run, Tables(spark, data_dir).readings, "received_at", build, slices)
-    daily = read_latest_version(spark, daily_dir, _DAILY_SCHEMA)
-    return daily.filter(F.col("n_values") > 0).select("station_id", "sensor", "day", "mean", "n_values")
+    return daily.read().filter(F.col("n_values") > 0).select("station_id", "sensor", "day", "mean", "n_values")
 
 
 def stream_daily_trends(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
-    """Daily trend lines refreshed after every batch from the daily table."""
+    """Daily trend lines; a batch fits those of the stations that it has readings of again."""
     run = new_run(spark, "stream_daily_trends")
-    daily_dir, trends_dir = run.out("daily"), run.out("trends")
+    # Both tables are split by station, so a station's days lie in one bucket.
+    daily = ServingTable(spark, run.out("daily"), _DAILY_SCHEMA, ["station_id"])
+    trends = ServingTable(spark, run.out("trends"), _TRENDS_SCHEMA, ["station_id"])
     cfg = config.DEFAULT_TRENDS
 
-    def refresh(daily: DataFrame, batch_id: int) -> None:
-        span = daily.groupBy("station_id").agg(
-            ((F.unix_micros(F.max("last_ts")) - F.unix_micros(F.min("first_ts"))) / F.lit(1e6)).alias("_span")
-        )
-        ok = span.filter(F.col("_span") >= cfg.min_span_seconds).select("station_id")
-        kept = daily.filter(F.col("n_values") > 0).join(ok, "station_id", "left_semi")
-        write_version(S.trend_lines(kept.select("station_id", "sensor", "day", "mean"), cfg), trends_dir, batch_id)
+    def add_days(current: DataFrame, changes: DataFrame) -> DataFrame:
+        return current.join(changes, ["station_id", "sensor", "day"], "left_anti").unionByName(changes.select(*current.columns))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        daily.update(batch_id, batch, add_days)
+        changed = daily.read().join(batch.select("station_id").distinct(), "station_id", "left_semi")
+        span = (F.unix_micros(F.max("last_ts")) - F.unix_micros(F.min("first_ts"))) / F.lit(1e6)
+        long_enough = changed.groupBy("station_id").agg(span.alias("_span")).filter(F.col("_span") >= cfg.min_span_seconds)
+        days = changed.filter(F.col("n_values") > 0).join(long_enough, "station_id", "left_semi")
+        trends.update(batch_id, S.trend_lines(days.select("station_id", "sensor", "day", "mean"), cfg))
 
     def build(stream: DataFrame):
-        return _daily_stream(stream).writeStream.outputMode("update").foreachBatch(
-            _daily_sink(spark, daily_dir, _DAILY_SCHEMA, refresh)
-        )
+        return _daily_stream(stream).writeStream.outputMode("update").foreachBatch(sink)
 
     replay(spark, run, Tables(spark, data_dir).readings, "received_at", build, slices)
-    schema = (
-        "station_id string, sensor string, slope_per_day double, intercept double, r_squared double, "
-        "data_points bigint, direction string, strength string"
-    )
-    return read_latest_version(spark, trends_dir, schema)
+    return trends.read()
 
 
 def stream_incident_conditions(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
@@ -280,16 +257,12 @@ def stream_incident_conditions(spark: SparkSession, data_dir: str, slices: int =
     inc = I.clean_incidents(t.incidents).select("incident_id", "site_id", "occurred_at", F.col("type").alias("incident_type"))
     buckets = I._incident_buckets(inc, window_us, gap_us, window_us).checkpoint(eager=True)
     run = new_run(spark, "stream_incident_conditions")
-    out_dir = run.out("conditions")
     schema = ", ".join(
         ["incident_id string", "incident_type string"]
         + [f"{s}__{k} double" for s in config.SENSORS for k in ("mean", "std", "min", "max")]
     )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest_version(spark, out_dir, schema, before=batch_id)
-        merged = current.join(batch.select("incident_id"), "incident_id", "left_anti").unionByName(batch.select(*current.columns))
-        write_version(merged, out_dir, batch_id)
+    conditions = ServingTable(spark, run.out("conditions"), schema, ["incident_id"])
 
     def build(stream: DataFrame):
         r = _distinct_readings_stream(stream).withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(window_us)).cast("long"))
@@ -304,10 +277,10 @@ def stream_incident_conditions(spark: SparkSession, data_dir: str, slices: int =
                 F.min(s).alias(f"{s}__min"),
                 F.max(s).alias(f"{s}__max"),
             ]
-        return pairs.groupBy("incident_id", "incident_type").agg(*aggs).writeStream.outputMode("update").foreachBatch(sink)
+        return pairs.groupBy("incident_id", "incident_type").agg(*aggs).writeStream.outputMode("update").foreachBatch(lambda batch, i: conditions.update(i, batch))
 
     replay(spark, run, t.readings, "received_at", build, slices)
-    wide = read_latest_version(spark, out_dir, schema)
+    wide = conditions.read()
     stack = F.explode(
         F.array(
             *[
@@ -430,7 +403,7 @@ def live_alert_stream(spark: SparkSession, data_dir: str, model_version: str = M
     risk-alert query and a violation query, each from its own checkpoint.
     """
     t = Tables(spark, data_dir)
-    wide, run = _aligned(spark, data_dir, slices, "live_alerts")
+    wide, run = aligned_messages(spark, _slices(t.sensor_messages, "arrived_at", slices), "live_alerts")
     readings_dir = run.out("wide")
     model = M.load_model(t.risk_models, model_version)
     base = M.load_baseline(t.model_baselines, model_version)
@@ -439,7 +412,7 @@ def live_alert_stream(spark: SparkSession, data_dir: str, model_version: str = M
     schema = wide.schema
 
     def as_readings(df: DataFrame) -> DataFrame:
-        return df.filter(~F.col("late")).select(
+        return df.select(
             F.col("msg_id").alias("reading_id"), "station_id", "site_id", "ts", F.col("ts").alias("received_at"), *config.SENSORS
         )
 

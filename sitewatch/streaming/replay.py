@@ -9,7 +9,9 @@ exercised across restarts exactly as on a long-running cluster job.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import warnings
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sitewatch.session import scratch_path
-from sitewatch.sources.sinks import read_if_stored
 
 
 @dataclass(frozen=True)
@@ -58,16 +59,36 @@ def arrival_slices(df: DataFrame, time_col: str, slices: int) -> list:
     return conds
 
 
-def stream_of(spark: SparkSession, df_schema, folder: str) -> DataFrame:
-    return spark.readStream.schema(df_schema).option("recursiveFileLookup", "true").parquet(folder)
+def stream_of(spark: SparkSession, df_schema, folder: str, files_per_batch: int = 64) -> DataFrame:
+    """Rows of all Parquet files under ``folder``, and of those that land there later."""
+    reader = spark.readStream.schema(df_schema).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in RocksDB, which spills to disk and has timers."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop (one restart of the query)."""
+    """Process everything available now, then stop (one restart of the query).
+
+    Warns when rows came later than the query allows and were left out.
+    """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    late = sum(op.numRowsDroppedByWatermark for progress in q.recentProgress for op in progress.stateOperators)
+    if late:
+        warnings.warn(f"{late} rows came too late for their watermark and were left out", stacklevel=2)
 
 
 def replay(
@@ -86,22 +107,31 @@ def replay(
         run_available(build(stream_of(spark, schema, run.landing)), checkpoint or run.checkpoint)
 
 
-def read_latest_version(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
-    """Rows of the newest ``v=<n>`` version, or of the newest one below ``before``.
+def replay_in_order(
+    spark: SparkSession,
+    run: StreamRun,
+    parts: list[DataFrame],
+    time: str,
+    lateness: str,
+    build: Callable[[DataFrame, DataFrame], DataStreamWriter],
+) -> None:
+    """Land ``parts`` in turn and run ``build`` after each, then once more when all rows are due.
 
-    A batch reads the version before its own, so writing it again after a restart
-    starts from the same rows.
+    ``build`` gets the stream and its clock, which at last shows the newest ``time`` of all
+    rows plus ``lateness``.
     """
-    stored = read_if_stored(spark, folder)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        stored = stored.filter(F.col("v") < before)
-    latest = stored.agg(F.max("v")).first()[0]
-    return stored.filter(F.col("v") == latest).drop("v")
-
-
-def write_version(df: DataFrame, folder: str, version: int) -> None:
-    """Write one complete version of a serving table, in place of the same version
-    if a restart repeats its batch."""
-    df.write.mode("overwrite").parquet(f"{folder}/v={version}")
+    clock, schema = run.out("clock"), parts[0].schema
+    newest = None
+    for i, part in enumerate([*parts, None]):
+        if part is not None:
+            part.write.mode("overwrite").parquet(f"{run.landing}/slice_{i:05d}")
+            last = part.agg(F.max(time)).first()[0]
+            newest = max(filter(None, [newest, last]), default=None)
+            ticks = []
+        else:
+            ticks = [(newest,)]
+        tick = spark.createDataFrame(ticks, "time timestamp")
+        tick.select((F.col("time") + F.expr(f"INTERVAL {lateness}") + F.expr("INTERVAL 1 SECOND")).alias("time")).write.parquet(f"{clock}/{i}")
+        with state_on_disk(spark):
+            stream = stream_of(spark, schema, run.landing)
+            run_available(build(stream, stream_of(spark, "time timestamp", clock)), run.checkpoint)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewatch.plans import batch
+from sitewatch.operators import thresholds
 from sitewatch.sources.messages import decode_messages
+from sitewatch.sources.tables import Tables
 from sitewatch.streaming import jobs
-from sitewatch.streaming.replay import read_latest_version, write_version
 from tests.compare import frames_equal
 
 
@@ -82,23 +83,56 @@ def test_features_and_risk_alerts_dont_depend_on_where_batches_end(spark, sf0001
     assert features.count() == readings.select("reading_id").distinct().count()
 
 
-def test_a_repeated_batch_writes_the_same_version(spark, tmp_path):
-    folder, schema = str(tmp_path / "serving"), "n long"
+def _shuffled(table, parts):
+    """The rows dealt out at random, copies of a row included."""
+    return [table.filter(F.pmod(F.xxhash64(table.columns[0]), F.lit(parts)) == i) for i in range(parts)]
 
-    def add(rows, version):
-        current = read_latest_version(spark, folder, schema, before=version)
-        write_version(current.union(spark.createDataFrame(rows, schema)), folder, version)
 
-    for rows, version in (([(1,)], 0), ([(2,)], 1), ([(2,)], 1), ([(3,)], 2), ([(3,)], 2)):
-        add(rows, version)
-    assert sorted(r[0] for r in read_latest_version(spark, folder, schema).collect()) == [1, 2, 3]
+def test_messages_in_any_order_give_the_rows_of_sorted_ones(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "MESSAGE_LATENESS", "60 DAYS")
+    messages = Tables(spark, sf0001).sensor_messages
+    got, _ = jobs.aligned_messages(spark, _shuffled(messages, 3))
+    want = jobs.align_sensor_stream(spark, sf0001, slices=1)
+    assert got.count() == want.count() > 0
+    assert not same(got, want, want.columns)
+
+
+def test_cooldown_of_readings_in_any_order_follows_their_time(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "READING_LATENESS", "60 DAYS")
+    t = Tables(spark, sf0001)
+    got = jobs.alerts_after_cooldown(spark, _shuffled(t.readings, 3), thresholds.load_rules(t.threshold_rules, "live"))
+    want = batch.violation_alert_feed(spark, sf0001)
+    assert not same(got, want, ["station_id", "ts", "reading_id", "title", "type"])
+
+
+def test_rows_that_come_too_late_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "MESSAGE_LATENESS", "1 HOUR")
+    schema = "msg_id long, topic string, payload binary, arrived_at timestamp, retained boolean"
+    start = dt.datetime(2025, 1, 6)
+    parts = [
+        spark.createDataFrame([(i, "sites/S/ST/temperature", b"21", start + dt.timedelta(hours=h), False)], schema)
+        for i, h in enumerate((0, 10, 20, 1))
+    ]
+    with pytest.warns(UserWarning, match="1 rows came too late"):
+        wide, _ = jobs.aligned_messages(spark, parts)
+    assert sorted(r["msg_id"] for r in wide.collect()) == [0, 1, 2]
+
+
+def test_stream_daily_trends_equal_batch(spark, sf0001):
+    got = jobs.stream_daily_trends(spark, sf0001)
+    want = batch.daily_trends(spark, sf0001)
+    assert want.count() > 0
+    assert not same(got, want, want.columns)
 
 
-def test_unreadable_serving_tables_raise(spark, tmp_path):
-    (tmp_path / "v=0").mkdir()
-    (tmp_path / "v=0" / "part.parquet").write_text("not a table")
-    with pytest.raises(Exception, match="(?i)parquet"):
-        read_latest_version(spark, str(tmp_path), "n long").collect()
+def test_sensor_snapshot_holds_the_last_message_of_each_sensor(spark, sf0001):
+    decoded = jobs.decode_message_stream(spark, sf0001).toPandas().sort_values(["ts", "msg_id"])
+    want = decoded.groupby(["station_id", "sensor"], as_index=False).last().set_index(["station_id", "sensor"])
+    got = jobs.stream_sensor_snapshot(spark, sf0001).toPandas().set_index(["station_id", "sensor"])
+    assert len(got) == len(want)
+    for key, row in want.iterrows():
+        assert (got.loc[key, "value"], got.loc[key, "ts"]) == (row["value"], row["ts"])
+        assert got.loc[key, "last_updated"] == row["ts"].strftime("%Y/%m/%d %H:%M:%S")
 
 
 def test_bytes_that_arent_text_are_invalid_values(spark):
