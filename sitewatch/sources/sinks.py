@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sitewatch.session import scratch_path
 
@@ -19,11 +20,11 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None
     return spark.read.parquet(target)
 
 
-def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if there is none yet. Other read errors are raised."""
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``. Without a folder, or without a finished file in it, it is empty."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)

@@ -5,7 +5,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sitewatch.plans.ingest import readings_upsert
-from sitewatch.sources.ingest import merge_readings
+from sitewatch.sources.ingest import merge_readings, stored_readings
+from sitewatch.sources.tables import READINGS
 from tests.compare import data_dir
 from tests.test_edge_cases import readings
 
@@ -59,3 +60,20 @@ def test_a_large_day_is_written_by_several_tasks(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert len(spark.read.parquet(path).inputFiles()) > 1
+
+
+def test_merges_go_on_after_a_stop_in_the_first_one(spark, tmp_path):
+    for name, inside in (("missing", None), ("empty", ""), ("unfinished", "_temporary/0/day=2025-01-06")):
+        if inside is not None:
+            (tmp_path / name / inside).mkdir(parents=True)
+        merge_readings(spark, readings(spark, [(1, "ST-1", 0, 15.0, 60.0, 400.0)]), str(tmp_path / name))
+        assert stored_readings(spark, str(tmp_path / name)).count() == 1
+
+
+def test_an_empty_readings_table_gives_an_empty_result(spark, tmp_path):
+    spark.createDataFrame([], READINGS).write.parquet(str(tmp_path / "readings.parquet"))
+    assert readings_upsert(spark, str(tmp_path)).count() == 0
+    empty = spark.createDataFrame([], READINGS)
+    merge_readings(spark, empty, str(tmp_path / "table"))
+    merge_readings(spark, empty, str(tmp_path / "table"))
+    assert stored_readings(spark, str(tmp_path / "table")).count() == 0
