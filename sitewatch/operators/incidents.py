@@ -49,15 +49,11 @@ def _maybe_broadcast(df: DataFrame, max_rows: int = INCIDENT_BROADCAST_ROWS) ->
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def incident_labels(
-    readings: DataFrame,
-    incidents: DataFrame,
-    cfg: config.RiskConfig = config.DEFAULT_RISK,
-) -> DataFrame:
-    """label = 1 when an incident of the reading's site has t - window <= ts < t.
+def label_rows(rows: DataFrame, incidents: DataFrame, cfg: config.RiskConfig = config.DEFAULT_RISK) -> DataFrame:
+    """Adds label = 1 when an incident of the row's site has t - window <= ts < t, else 0.
 
     Incident times are grouped per (site, bucket) into a short list, so every
-    reading matches at most one bucket row and overlapping incidents never
+    row matches at most one bucket row and overlapping incidents never
     multiply rows.  The bucket table is broadcast when its size allows it;
     otherwise the join shuffles on (site, bucket) and AQE splits hot buckets.
     """
@@ -69,12 +65,20 @@ def incident_labels(
         .groupBy("site_id", "_bucket")
         .agg(F.collect_list(F.unix_micros("occurred_at")).alias("_times"))
     )
-    r = clean_readings(readings).withColumn("_bucket", _bucket("ts", window_us))
-    j = r.join(_maybe_broadcast(buckets), ["site_id", "_bucket"], "left")
+    j = rows.withColumn("_bucket", _bucket("ts", window_us)).join(_maybe_broadcast(buckets), ["site_id", "_bucket"], "left")
     ts = F.unix_micros("ts")
     hit = F.exists(F.coalesce(F.col("_times"), F.array().cast("array<bigint>")), lambda t: (t - F.lit(window_us) <= ts) & (ts < t))
-    labelled = j.select("reading_id", "station_id", "site_id", "ts", *config.SENSORS, F.when(hit, 1).otherwise(0).alias("label"))
-    return labelled.distinct()
+    return j.withColumn("label", F.when(hit, 1).otherwise(0)).select(*rows.columns, "label")
+
+
+def incident_labels(
+    readings: DataFrame,
+    incidents: DataFrame,
+    cfg: config.RiskConfig = config.DEFAULT_RISK,
+) -> DataFrame:
+    """Distinct readings with the label that ``label_rows`` gives them."""
+    rows = clean_readings(readings).select("reading_id", "station_id", "site_id", "ts", *config.SENSORS)
+    return label_rows(rows, incidents, cfg).distinct()
 
 
 def pre_incident_pairs(

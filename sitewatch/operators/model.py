@@ -7,6 +7,8 @@ plan as literals, so scoring is a single projection with no join.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,7 +47,11 @@ def load_baseline(model_baselines: DataFrame, version: str = DEFAULT_VERSION) ->
     rows = model_baselines.filter(F.col("model_version") == version).collect()
     if not rows:
         raise ValueError(f"no stored baseline for model version {version!r}")
-    return Baseline({r["sensor"]: r["mean"] for r in rows}, {r["sensor"]: r["std"] for r in rows})
+    baseline = Baseline({r["sensor"]: r["mean"] for r in rows}, {r["sensor"]: r["std"] for r in rows})
+    without = [s for s in config.SENSORS if baseline.mean.get(s) is None or not math.isfinite(baseline.mean[s])]
+    if without:
+        raise ValueError(f"model {version!r} has no baseline for {', '.join(without)}")
+    return baseline
 
 
 def _zscore(dev: Column, std: float | None) -> Column:
@@ -54,12 +60,12 @@ def _zscore(dev: Column, std: float | None) -> Column:
     return F.lit(0.0)
 
 
-def baseline_columns(df: DataFrame, baseline: Baseline, sensors=config.SENSORS) -> DataFrame:
-    """Adds ``<s>_baseline_dev`` and ``<s>_zscore``."""
+def baseline_columns(df: DataFrame, baseline: Baseline, sensors=config.SENSORS, suffix: str = "") -> DataFrame:
+    """Adds ``<s>_baseline_dev`` and ``<s>_zscore`` of the values in ``<s><suffix>``."""
     cols = {}
     for s in sensors:
         mean = baseline.mean.get(s)
-        dev = F.col(s) - F.lit(mean).cast("double")
+        dev = F.col(f"{s}{suffix}") - F.lit(mean).cast("double")
         cols[f"{s}_baseline_dev"] = dev
         cols[f"{s}_zscore"] = _zscore(dev, baseline.std.get(s))
     return df.withColumns(cols)
@@ -181,8 +187,14 @@ def top_features(risk_models: DataFrame, k: int = 5) -> DataFrame:
 
 
 # -------------------------------------------------------------- feature table
+#: Suffix of a sensor's last value, or its first one before that; null if it never had one.
+KNOWN = "_known"
+#: Suffix of a sensor's short moving average, null where its window holds no value.
+MEAN = "_mean"
+
+
 def _sanitize(df: DataFrame, names=config.FEATURE_NAMES) -> DataFrame:
-    """Non-finite feature values become 0 (inputs are filled, so none is expected)."""
+    """Missing and non-finite feature values become 0."""
     return df.withColumns({f: F.coalesce(finite(f), F.lit(0.0)) for f in names})
 
 
@@ -191,14 +203,37 @@ def feature_sequence(
     fill: str = "gaps",
     num_chunks: int | None = None,
 ) -> KeyedSequence:
-    """Chunked, filled station sequences ready for feature extraction.
+    """Chunked station sequences ready for feature extraction.
 
-    ``fill='gaps'`` fills forward, backward, then with 0 (monitoring);
-    ``fill='forward'`` fills forward then with 0 (training).
+    ``fill='gaps'`` keeps missing values and adds what fills them (monitoring);
+    ``fill='forward'`` fills forward, then with 0 (training).
     """
     seq = station_sequence(readings, num_chunks)
-    filled = fill_gaps(seq) if fill == "gaps" else forward_fill(seq)
-    return seq.derive(filled)
+    return seq.derive(fill_gaps(seq, suffix=KNOWN, rest=None) if fill == "gaps" else forward_fill(seq))
+
+
+def rolled_features(seq: KeyedSequence, cfg: config.FeatureConfig = config.DEFAULT_FEATURES) -> DataFrame:
+    """The features that don't depend on a model: all but those against its baseline.
+
+    Features of missing values are filled forward, then backward. For a moving average
+    and for the EWMA that is the sensor's known value: a window without values follows
+    one that held only the last value, and what comes before the first value takes it.
+    """
+    feats = rolling_features(seq, cfg=cfg, pct_scale=1.0)
+    if f"{config.SENSORS[0]}{KNOWN}" not in feats.columns:
+        feats = feats.withColumns({f"{s}{KNOWN}": F.col(s) for s in config.SENSORS})
+    feats = feats.withColumns({f"{s}{MEAN}": F.col(f"{s}_mavg_short") for s in config.SENSORS})
+    filled = [f"{s}_{part}" for s in config.SENSORS for part in ("mavg_short", "mavg_long", "ewma")]
+    return feats.withColumns({f: F.coalesce(f, f"{f.split('_')[0]}{KNOWN}") for f in filled})
+
+
+def model_features(rolled: DataFrame, baseline: Baseline, pct_scale: float = 1.0, also: Sequence[str] = ()) -> DataFrame:
+    """All 27 features, with a model's baseline and scale of relative changes, and the columns in ``also``."""
+    feats = baseline_columns(rolled, baseline, suffix=KNOWN)
+    feats = feats.withColumns({f"{s}_roc_pct": F.col(f"{s}_roc_pct") * F.lit(float(pct_scale)) for s in config.SENSORS})
+    means = [f"{s}{MEAN}" for s in config.SENSORS]
+    keep = ["reading_id", "station_id", "site_id", "ts", *config.SENSORS, *config.FEATURE_NAMES, CHUNK, LIDX, *means, *also]
+    return _sanitize(feats).select(*keep)
 
 
 def feature_table(
@@ -207,12 +242,8 @@ def feature_table(
     cfg: config.FeatureConfig = config.DEFAULT_FEATURES,
     pct_scale: float | None = None,
 ) -> DataFrame:
-    """Per reading: filled sensors and the 27 model features, in model order."""
-    feats = rolling_features(seq, cfg=cfg, pct_scale=pct_scale)
-    feats = baseline_columns(feats, baseline)
-    feats = _sanitize(feats)
-    keep = ["reading_id", "station_id", "site_id", "ts", *config.SENSORS, *config.FEATURE_NAMES, CHUNK, LIDX]
-    return feats.select(*keep)
+    """Per reading: the sensors and the 27 model features, in model order."""
+    return model_features(rolled_features(seq, cfg), baseline, cfg.pct_scale if pct_scale is None else pct_scale)
 
 
 # ------------------------------------------------------------------- scoring
@@ -231,6 +262,28 @@ def score(features: DataFrame, model: RiskModel, threshold: float = config.DEFAU
     )
 
 
+def prediction_rates(scored: DataFrame) -> DataFrame:
+    """Rows by ``risk_prediction`` and actual ``label``, with precision and recall, null when undefined."""
+    counts = scored.agg(
+        *(
+            F.count_if((F.col("risk_prediction") == predicted) & (F.col("label") == actual)).alias(name)
+            for name, predicted, actual in (
+                ("true_positives", 1, 1),
+                ("false_positives", 1, 0),
+                ("false_negatives", 0, 1),
+                ("true_negatives", 0, 0),
+            )
+        )
+    )
+    hits = F.col("true_positives")
+    return counts.withColumns(
+        {
+            "precision": F.try_divide(hits, hits + F.col("false_positives")),
+            "recall": F.try_divide(hits, hits + F.col("false_negatives")),
+        }
+    )
+
+
 def scored_readings(
     readings: DataFrame,
     model_baselines: DataFrame,

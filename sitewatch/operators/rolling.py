@@ -35,18 +35,23 @@ def forward_fill(seq: KeyedSequence, sensors: Sequence[str] = config.SENSORS) ->
     return rows.withColumns(filled).drop(*[f"_before_{s}" for s in sensors])
 
 
-def fill_gaps(seq: KeyedSequence, sensors: Sequence[str] = config.SENSORS) -> DataFrame:
-    """Forward fill, then backward fill, then 0, per key and column."""
+def fill_gaps(
+    seq: KeyedSequence, sensors: Sequence[str] = config.SENSORS, suffix: str = "", rest: float | None = 0.0
+) -> DataFrame:
+    """Forward fill, then backward fill, then ``rest``, per key and column.
+
+    With a ``suffix`` the sensors stay as they are, and ``<s><suffix>`` holds the filled values.
+    """
     back = seq.chunk_window().rowsBetween(*RUNNING)
     ahead = seq.reverse_chunk_window().rowsBetween(*RUNNING)
     rows = _join_carries(seq.rows, seq, seq.carries(last=sensors, first=sensors))
     filled = {
-        s: F.coalesce(
+        f"{s}{suffix}": F.coalesce(
             F.last(s, ignorenulls=True).over(back),
             F.col(f"_before_{s}"),
             F.last(s, ignorenulls=True).over(ahead),
             F.col(f"_after_{s}"),
-            F.lit(0.0),
+            F.lit(rest).cast("double"),
         )
         for s in sensors
     }

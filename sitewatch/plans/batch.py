@@ -9,6 +9,8 @@ under the session's checkpoint location and return a read of it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,7 +201,7 @@ def feature_table(
     model = M.load_model(t.risk_models, model_version)
     seq = M.feature_sequence(t.readings, "gaps", num_chunks)
     f = M.feature_table(seq, M.load_baseline(t.model_baselines, model_version), pct_scale=model.pct_scale)
-    return f.drop("_chunk", "_lidx")
+    return f.select("reading_id", "station_id", "site_id", "ts", *config.SENSORS, *config.FEATURE_NAMES)
 
 
 def score_risk(spark: SparkSession, data_dir: str, model_version: str = M.DEFAULT_VERSION, num_chunks: int | None = None) -> DataFrame:
@@ -224,6 +226,33 @@ def sustained_risk_alerts(
     return M.sustained_risk_alerts(seq, scored)
 
 
+def alert_context(
+    spark: SparkSession, data_dir: str, model_version: str = M.DEFAULT_VERSION, num_chunks: int | None = None
+) -> DataFrame:
+    """Every risk alert with what its station measured at that time; missing values stay missing."""
+    return risk_alerts(spark, data_dir, model_version, num_chunks).select(
+        "reading_id",
+        "station_id",
+        F.col("alert_trigger_time").alias("ts"),
+        F.col("risk_prob_at_trigger").alias("risk_probability"),
+        *config.SENSORS,
+    )
+
+
+def risk_model_backtest(spark: SparkSession, data_dir: str, num_chunks: int | None = None) -> DataFrame:
+    """How well each stored model's predictions agree with the incidents that followed."""
+    t = Tables(spark, data_dir)
+    rolled = M.rolled_features(M.feature_sequence(t.readings, "gaps", num_chunks))
+    rolled = write_table(spark, I.label_rows(rolled, t.incidents), "labelled_features")
+    rates = []
+    # One row per stored version, a handful.
+    for version, in sorted(t.risk_models.select("model_version").distinct().collect()):
+        model = M.load_model(t.risk_models, version)
+        scored = M.score(M.model_features(rolled, M.load_baseline(t.model_baselines, version), model.pct_scale, ["label"]), model)
+        rates.append(M.prediction_rates(scored).select(F.lit(version).alias("model_version"), "*"))
+    return reduce(DataFrame.unionByName, rates)
+
+
 # ------------------------------------------------------------- incidents
 def incident_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)

@@ -35,7 +35,7 @@ def chart_points(seq, scored: DataFrame, baseline: M.Baseline, rules: dict[str,
             F.struct(
                 F.lit(s).alias("sensor"),
                 F.col(s).alias("value"),
-                F.col(f"{s}_mavg_short").alias("mavg_short"),
+                F.col(f"{s}{M.MEAN}").alias("mavg_short"),
                 F.lit(baseline.mean.get(s)).cast("double").alias("baseline_mean"),
                 F.lit(r.min_value if r else None).cast("double").alias("threshold_min"),
                 F.lit(r.max_value if r else None).cast("double").alias("threshold_max"),
@@ -116,6 +116,14 @@ def chart_payload(spark: SparkSession, data_dir: str, model_version: str = M.DEF
     return chart_document(chart_series(spark, data_dir, model_version, max_points))
 
 
+def chart_json(spark: SparkSession, data_dir: str, model_version: str = M.DEFAULT_VERSION, max_points: int = 1000) -> DataFrame:
+    """Each station's chart document as JSON text; missing values are written as null."""
+    documents = chart_payload(spark, data_dir, model_version, max_points)
+    fields = F.struct(*[c for c in documents.columns if c != "station_id"])
+    text = F.to_json(fields, {"ignoreNullFields": "false"})
+    return documents.select("station_id", F.size("timestamps").cast("long").alias("n_points"), text.alias("document"))
+
+
 def summary_table(readings: DataFrame, violations: DataFrame, sustained: DataFrame, conditions: DataFrame, trends: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per station: violations, sustained alert sequences, incidents with
     readings at its site, and whether daily trends exist."""

@@ -106,6 +106,19 @@ MODEL_BASELINES = T.StructType(
     ]
 )
 
+RISK_LABELS = T.StructType([T.StructField("reading_id", T.LongType()), T.StructField("label", T.IntegerType())])
+
+PROBE_READINGS = T.StructType(
+    [
+        T.StructField("probe_id", T.LongType()),
+        T.StructField("station_id", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("humidity", T.DoubleType()),
+        T.StructField("gas", T.DoubleType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "readings": READINGS,
     "sensor_messages": SENSOR_MESSAGES,
@@ -113,6 +126,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "csv_lines": CSV_LINES,
     "incidents": INCIDENTS,
     "alert_actions": ALERT_ACTIONS,
+    "risk_labels": RISK_LABELS,
+    "probe_readings": PROBE_READINGS,
     "threshold_rules": THRESHOLD_RULES,
     "risk_models": RISK_MODELS,
     "model_baselines": MODEL_BASELINES,
