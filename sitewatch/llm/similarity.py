@@ -2,19 +2,21 @@
 
 Texts become sets of hashed shingles, and equal sets are one node from the start. Two
 similar sets share a shingle among the first few of each in any fixed order, so tiles
-hold the sets that share such a shingle. The order puts the most common shingles last,
-which keeps tiles small where thousands of documents quote the same passage.
-
-Within a tile, pairs of similar size meet. Bitmap signatures bound their overlap from
-above by counting bits: short ones in the tile, then ones that grow with the set. Whole
-texts are shuffled only for pairs that may still be similar; their sets are compared
-exactly, as sorted arrays. Large groups of near copies would make tiles costly, so neighbours are
-linked first; after that only pairs that aren't connected yet need a comparison. No pair
-is skipped for any other reason.
+hold the sets that share such a shingle. The order goes by how many texts have a shingle,
+the rarest first, which keeps tiles small where thousands of documents quote one passage.
+
+Within a tile, pairs of similar size meet if what follows the shared shingle in both sets
+is enough for the overlap that they need. Bitmap signatures bound that overlap from above
+by counting bits: short ones in the tile, then ones that grow with the set. Whole texts are
+shuffled only for pairs that may still be similar; their sets are compared exactly, as
+sorted arrays. In large groups of near copies all pairs are similar, too many to list. So
+each set is first tried with a few neighbours in its tiles, in rounds; after that only
+pairs that aren't connected yet are compared. No pair is skipped for any other reason.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,10 +35,14 @@ from sitewatch.sources.sinks import write_table
 WORDS = 5
 #: Similarity as a fraction: links have intersection * 100 >= 80 * union.
 SIMILARITY = (80, 100)
-#: Shingles that more texts than this start with go last, the most common ones up to
-#: the limit below. Both change speed only, never results.
-COMMON_IN = 32
-COMMON_SHINGLES = 500_000
+#: Counters that estimate in how many texts a shingle occurs. Shingles that share one only
+#: change their order, so this costs speed, never results.
+COUNTERS = 1 << 20
+#: Rounds in which each set is tried with others of its tiles that it isn't connected to:
+#: one at first, and twice as many each time, since ever fewer sets are left.
+NEIGHBOUR_ROUNDS = 4
+#: Bytes of a text that are hashed at once.
+PIECE = 1 << 20
 SIGNATURE_LONGS = 4
 #: Bits of a shingle's hash that name its tile. Two shingles in one tile cost time only.
 TILE_BITS = 48
@@ -45,6 +51,7 @@ FILTER_BITS = 1 << 26
 
 _BYTES = mix64(np.arange(1, 257, dtype=np.uint64))
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -59,7 +66,16 @@ class Shingler:
 
     def words(self, text: bytes) -> np.ndarray:
         """A 64-bit hash of every ASCII-lower-cased word, from prefix sums over the bytes."""
-        data = np.frombuffer(bytes(text).lower(), np.uint8)
+        text, parts, start = bytes(text), [np.zeros(0, np.uint64)], 0
+        while start < len(text):
+            found = _WHITE_SPACE.search(text, start + PIECE)
+            end = found.start() if found else len(text)
+            parts.append(self._hashed(text[start:end].lower()))
+            start = end
+        return np.concatenate(parts)
+
+    def _hashed(self, text: bytes) -> np.ndarray:
+        data = np.frombuffer(text, np.uint8)
         if len(data) >= len(self.powers):
             factors = np.full((2, 2 * len(data) + 2), [[_BASE], [_INVERSE]], np.uint64)
             factors[:, 0] = 1
@@ -104,8 +120,8 @@ def signature(shingles: np.ndarray, bits: int) -> np.ndarray:
 
 
 def long_signature(shingles: np.ndarray) -> bytes:
-    """A bitmap with one to two bits per shingle."""
-    return signature(shingles, max(64, 1 << len(shingles).bit_length())).tobytes()
+    """A bitmap with 8 to 16 bits per shingle, so that few shingles share one."""
+    return signature(shingles, max(64, 8 << len(shingles).bit_length())).tobytes()
 
 
 def most_shared(a: bytes, n_a: int, b: bytes, n_b: int) -> int:
@@ -121,15 +137,8 @@ def most_shared(a: bytes, n_a: int, b: bytes, n_b: int) -> int:
     return min(n_a - int(np.bitwise_count(x & ~y).sum()), n_b - int(np.bitwise_count(y & ~x).sum()))
 
 
-def short_hash(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & np.uint64(0x7FFFFFFF)).astype(np.int32)
-
-
 def describe_texts(df: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row the key, and its shingle set's size, identity, signatures and first shingles.
-
-    Of the first shingles, 32 bits suffice to see which ones are common.
-    """
+    """Per row the key, and its shingle set's size, identity and signatures."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -141,58 +150,69 @@ def describe_texts(df: DataFrame, key: str, text: str) -> DataFrame:
                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([signature(s, 64 * SIGNATURE_LONGS) for s in sets], pa.list_(pa.int64())),
                 pa.array([long_signature(s) for s in sets], pa.binary()),
-                pa.array([short_hash(s[: prefix_size(len(s))] if len(s) else s).tobytes() for s in sets], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "node", "bits", "long_bits", "first"])
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "node", "bits", "long_bits"])
 
     kind = dict(df.dtypes)[key]
-    return df.select(key, utf8(text)).mapInArrow(described, f"key {kind}, n long, node long, bits array<long>, long_bits binary, first binary")
+    return df.select(key, utf8(text)).mapInArrow(described, f"key {kind}, n long, node long, bits array<long>, long_bits binary")
 
 
-def common_shingles(described: DataFrame) -> np.ndarray:
-    """Short hashes of the most common first shingles, sorted; at most ``COMMON_SHINGLES``."""
+def shingle_counts(df: DataFrame, text: str) -> np.ndarray:
+    """In how many texts the shingles of each counter occur, over all texts."""
+    size = COUNTERS // 64
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32)
-            values, counts = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["shingle", "texts"])
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, counts = Shingler(), np.zeros(COUNTERS, np.int32)
+        for batch in slices(batches):
+            found = np.concatenate([np.zeros(0, np.uint64), *(shingler.shingles(x.as_py()) for x in batch.column(0))])
+            counts += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
+        if counts.any():
+            parts = [counts[i : i + size].tobytes() for i in range(0, COUNTERS, size)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(64)), pa.array(parts)], ["part", "counts"])
+
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(size, np.int64)
+        for counts in rows["counts"]:
+            total += np.frombuffer(counts, np.int32)
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()]})
 
-    counts = described.select("first").mapInArrow(listed, "shingle int, texts long").groupBy("shingle")
-    often = counts.agg(F.sum("texts").alias("texts")).where(F.col("texts") > COMMON_IN)
-    found = often.orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).select("shingle").collect()
-    return np.sort(np.array([x for x, in found], np.int32))
+    schema = "part long, counts binary"
+    out = np.zeros((64, size), np.int64)
+    for part, counts in df.select(utf8(text)).mapInArrow(counted, schema).groupBy("part").applyInPandas(summed, schema).collect():
+        out[part] = np.frombuffer(counts, np.int64)
+    return out.ravel()
 
 
-def tiles(df: DataFrame, text: str, common: np.ndarray) -> DataFrame:
-    """Rows ``shingle, node, n``: the sets whose first shingles include one of another set."""
-    last = df.sparkSession.sparkContext.broadcast(common)
+def tiles(df: DataFrame, text: str, counts: np.ndarray) -> DataFrame:
+    """Rows ``shingle, node, n, rest``: the sets whose first shingles include one of another set.
+
+    ``rest`` is how many shingles of the set follow this one, itself included.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, common = Shingler(), last.value
+        shingler, counts = Shingler(), shared.value
         for batch in slices(batches):
-            firsts, nodes, sizes = [np.zeros(0, np.uint64)], [], []
+            firsts, nodes, sizes, rests = [np.zeros(0, np.uint64)], [], [], []
             for x in batch.column(0):
                 found = shingler.shingles(x.as_py())
                 if not len(found):
                     continue
                 size = prefix_size(len(found))
-                if len(common):
-                    short = short_hash(found)
-                    is_common = common[np.searchsorted(common, short) % len(common)] == short
-                    first = np.concatenate([found[~is_common][:size], found[is_common]])[:size]
-                else:
-                    first = found[:size]
-                firsts.append(first >> np.uint64(64 - TILE_BITS))
-                nodes.append(np.full(len(first), set_id(found)))
-                sizes.append(np.full(len(first), len(found)))
-            columns = [np.concatenate(firsts).view(np.int64), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (nodes, sizes))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "n"])
-
-    rows = df.select(utf8(text)).mapInArrow(placed, "shingle long, node long, n long")
-    tile = Window.partitionBy("shingle")
-    several = rows.withColumn("_least", F.min("node").over(tile)).withColumn("_most", F.max("node").over(tile))
-    return several.where("_least < _most").select("shingle", "node", "n").distinct()
+                # Shingles are sorted by hash, so a stable sort orders equal counts by it.
+                order = np.argsort(counts[(found % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
+                firsts.append(found[order[:size]] >> np.uint64(64 - TILE_BITS))
+                nodes.append(np.full(size, set_id(found)))
+                sizes.append(np.full(size, len(found)))
+                rests.append(len(found) - np.arange(size))
+            columns = [np.concatenate(firsts).view(np.int64), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (nodes, sizes, rests))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "n", "rest"])
+
+    rows = df.select(utf8(text)).mapInArrow(placed, "shingle long, node long, n long, rest long")
+    # Copies of a text repeat its rows; one row of each set stays.
+    rows = rows.repartition("shingle")
+    several = rows.groupBy("shingle").agg(F.min("node").alias("_least"), F.max("node").alias("_most")).where("_least < _most")
+    return rows.join(several.select("shingle"), "shingle", "left_semi").groupBy("shingle", "node", "n").agg(F.max("rest").alias("rest"))
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
@@ -254,16 +274,26 @@ def similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([test(unpacked(bytes(a)), unpacked(bytes(b))) for a, b in zip(left, right)], dtype=bool)
 
 
+def _is_enough(overlap: Column) -> Column:
+    """Whether sets of ``n_a`` and ``n_b`` shingles with this overlap are similar."""
+    part, whole = SIMILARITY
+    return (whole + part) * overlap >= part * (F.col("n_a") + F.col("n_b"))
+
+
+def _may_follow() -> Column:
+    """Whether enough shingles follow the tile's one, if it is the first that both sets share."""
+    return _is_enough(F.least("rest_a", "rest_b"))
+
+
 def _may_meet() -> Column:
     """A condition on ``n`` and ``bits`` of two rows of a tile: both allow similar sets."""
-    part, whole = SIMILARITY
 
     def alone(x: str, y: str) -> Column:
         pairs = ((F.col(f"bits_{x}")[i], F.col(f"bits_{y}")[i]) for i in range(SIGNATURE_LONGS))
         return sum(F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in pairs)
 
     most = F.least(F.col("n_a") - alone("a", "b"), F.col("n_b") - alone("b", "a"))
-    return (whole + part) * most >= part * (F.col("n_a") + F.col("n_b"))
+    return _is_enough(most)
 
 
 def similar_pairs(df: DataFrame, key: str, text: str, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -280,12 +310,29 @@ def similar_pairs(df: DataFrame, key: str, text: str, pairs: DataFrame, sketches
     return pairs.where(similar("text_a", "text_b")).select("a", "b")
 
 
-def neighbour_pairs(tiled: DataFrame) -> DataFrame:
-    """For each set the one that most often follows it in its tiles, in order of size."""
-    order = Window.partitionBy("shingle").orderBy("n", "node")
-    following = tiled.select(F.col("node").alias("a"), F.lead("node").over(order).alias("b")).dropna()
-    times = following.groupBy("a", "b").count()
-    return times.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+def neighbour_pairs(tiled: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
+    """For each set up to ``2 ** turn`` that follow it in its tiles and may be similar, most often first.
+
+    At first sets follow each other by size, then in another order each turn, and only
+    sets that ``components`` doesn't connect count.
+    """
+    if components is None:
+        rows, by = tiled.withColumn("component", F.col("node")), [F.col("n"), F.col("node")]
+    else:
+        rows = _with_components(tiled, components)
+        by = [F.xxhash64("node", F.lit(turn))]
+    order = Window.partitionBy("shingle").orderBy(*by)
+    names = ("node", "n", "rest", "component")
+    both = rows.select(*(F.col(c).alias(f"{c}_a") for c in names), *(F.lead(c).over(order).alias(f"{c}_b") for c in names))
+    following = both.where((F.col("component_a") != F.col("component_b")) & _may_follow())
+    times = following.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).count()
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
+    return times.withColumn("_place", place).where(F.col("_place") <= 2**turn).select("a", "b")
+
+
+def _with_components(tiled: DataFrame, components: DataFrame) -> DataFrame:
+    found = tiled.join(components.select("node", "component"), "node", "left")
+    return found.select(*tiled.columns, F.coalesce("component", "node").alias("component"))
 
 
 def unconnected_pairs(tiled: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
@@ -297,10 +344,7 @@ def unconnected_pairs(tiled: DataFrame, sketches: DataFrame, components: DataFra
     connected already costs nothing.
     """
     part, whole = SIMILARITY
-    found = tiled.join(components.select("node", "component"), "node", "left").select(
-        "shingle", "node", "n", F.coalesce("component", "node").alias("component")
-    )
-    found = write_table(tiled.sparkSession, found, "tile-components")
+    found = write_table(tiled.sparkSession, _with_components(tiled, components), "tile-components")
     sizes = found.groupBy("shingle", "component").count().groupBy("shingle")
     open_tiles = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("_parts"))
     members = found.join(open_tiles.where("_parts > 1").drop("_parts"), "shingle").join(sketches.select("node", "bits"), "node")
@@ -312,13 +356,13 @@ def unconnected_pairs(tiled: DataFrame, sketches: DataFrame, components: DataFra
     )
 
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
-        names = {"node": name, "component": f"in_{name}"} | {c: f"{c}_{name}" for c in ("n", "bits")}
+        names = {"node": name, "component": f"in_{name}"} | {c: f"{c}_{name}" for c in ("n", "rest", "bits")}
         return rows.select("shingle", "band", *more, *(F.col(x).alias(y) for x, y in names.items()))
 
     left, right = side(outside, "a"), side(members, "b", "main")
     once = (F.col("in_b") == F.col("main")) | (F.col("a") < F.col("b"))
     tile = (left["shingle"] == right["shingle"]) & (left["band"] == right["band"])
-    pairs = left.join(right, tile & (F.col("in_a") != F.col("in_b")) & once & _may_meet())
+    pairs = left.join(right, tile & (F.col("in_a") != F.col("in_b")) & once & _may_follow() & _may_meet())
     return pairs.select("a", "b").distinct()
 
 
@@ -335,14 +379,21 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     spark = df.sparkSession
     described = write_table(spark, describe_texts(df, key, text), "shingle-sets")
     keyed = described.where(F.col("key").isNotNull() & F.col("node").isNotNull())
-    tiled = write_table(spark, tiles(df.where(F.col(key).isNotNull()), text, common_shingles(described)), "tiles")
+    rows = df.where(F.col(key).isNotNull())
+    tiled = write_table(spark, tiles(rows, text, shingle_counts(rows, text)), "tiles")
     in_tiles = keyed.join(tiled.select("node").distinct(), "node", "left_semi").groupBy("node", "n")
     signatures = (F.first(c).alias(c) for c in ("bits", "long_bits"))
     sketches = write_table(spark, in_tiles.agg(F.min("key").alias("key"), *signatures), "sketches")
-    links = write_table(spark, similar_pairs(df, key, text, neighbour_pairs(tiled), sketches), "similar")
+    links = components = None
+    for turn in range(NEIGHBOUR_ROUNDS):
+        found = similar_pairs(df, key, text, neighbour_pairs(tiled, components, turn), sketches)
+        found = write_table(spark, found, "similar")
+        links = found if links is None else links.union(found)
+        if found.isEmpty():
+            break
+        components = connected_components(links)
     more = unconnected_pairs(tiled, sketches, connected_components(links))
-    more = similar_pairs(df, key, text, more, sketches)
-    components = connected_components(links.union(more))
+    components = connected_components(links.union(similar_pairs(df, key, text, more, sketches)))
     grouped = keyed.join(components, "node", "left").select("key", F.coalesce("component", "node").alias("group"), "node")
     smallest = grouped.groupBy("group").agg(F.min("key").alias("component_id"))
     group_of = components.select("node", F.col("component").alias("group"))

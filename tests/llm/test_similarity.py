@@ -40,10 +40,11 @@ def _varied(pick):
     return texts
 
 
-@pytest.mark.parametrize("common_in", [2, 32])
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, seed, common_in):
-    monkeypatch.setattr(similarity, "COMMON_IN", common_in)
+@pytest.mark.parametrize(("seed", "rounds", "counters"), [(1, 1, 1 << 20), (2, 3, 64)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, seed, rounds, counters):
+    monkeypatch.setattr(similarity, "NEIGHBOUR_ROUNDS", rounds)
+    monkeypatch.setattr(similarity, "COUNTERS", counters)
+    monkeypatch.setattr(similarity, "PIECE", 1000)
     texts = _varied(random.Random(seed))
     found = similarity.near_duplicates(clashing(documents(spark, texts)).repartition(3))
     rows = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()}
