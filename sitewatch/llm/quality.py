@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.llm.text import utf8
+from sitewatch.llm.text import shared_with_tasks, utf8
 
 WORD_FEATURES = 1 << 14
 STEPS = 12
@@ -144,11 +144,12 @@ def fit_quality(
 
 def quality_scorer(df: DataFrame, model: FactorisationMachine) -> Callable[[Column], Column]:
     """A column function from UTF-8 bytes to a score from 0 to 1; an empty text has one too."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = shared_with_tasks(df.sparkSession, model)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        machine = shared.value
-        return pd.Series([float(machine.score(*features(bytes(t)))) for t in texts], dtype=float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        machine = shared()
+        for texts in batches:
+            yield pd.Series([float(machine.score(*features(bytes(t)))) for t in texts], dtype=float)
 
     return score

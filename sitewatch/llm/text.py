@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Everything but ASCII letters, digits and non-ASCII bytes becomes a space.
@@ -86,3 +88,12 @@ def word_blocks(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
         end = found.start() if found else len(text)
         yield text[start:end].split()
         start = end
+
+
+def shared_with_tasks(spark: SparkSession, value: object) -> Callable[[], object]:
+    """A function that gives tasks a copy of ``value``, which may belong to a class of this package.
+
+    Its code is sent along, so executors need not have the package installed.
+    """
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(packed.value)

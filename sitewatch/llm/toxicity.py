@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewatch.llm.quality import labelled_sample
-from sitewatch.llm.text import utf8
+from sitewatch.llm.text import shared_with_tasks, utf8
 from sitewatch.sources.sinks import write_table
 
 #: Letters that digits and marks may stand for. Marks may also mean nothing.
@@ -307,11 +307,12 @@ def fit_toxicity(
 
 def toxicity_scorer(df: DataFrame, model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function from UTF-8 bytes to a toxicity from 0 to 1; an empty text has one too."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = shared_with_tasks(df.sparkSession, model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        find, weights = shared.value.evidence(), shared.value.weights
+        received = shared()
+        find, weights = received.evidence(), received.weights
         for texts in batches:
             raw = np.array([find(bytes(t)) for t in texts]).reshape(-1, 4) @ weights
             yield pd.Series(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
