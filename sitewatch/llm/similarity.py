@@ -10,8 +10,8 @@ is enough for the overlap that they need. Bitmap signatures bound that overlap f
 by counting bits: short ones in the tile, then ones that grow with the set. Whole texts are
 shuffled only for pairs that may still be similar; their sets are compared exactly, as
 sorted arrays. In large groups of near copies all pairs are similar, too many to list. So
-each set is first tried with a few neighbours in its tiles, in rounds; after that only
-pairs that aren't connected yet are compared. No pair is skipped for any other reason.
+each set is first tried with a few neighbours in its tiles; after that only pairs that
+aren't connected yet are compared. No pair is skipped for any other reason.
 """
 
 from __future__ import annotations
@@ -38,9 +38,11 @@ SIMILARITY = (80, 100)
 #: Counters that estimate in how many texts a shingle occurs. Shingles that share one only
 #: change their order, so this costs speed, never results.
 COUNTERS = 1 << 20
-#: Rounds in which each set is tried with others of its tiles that it isn't connected to:
-#: one at first, and twice as many each time, since ever fewer sets are left.
-NEIGHBOUR_ROUNDS = 4
+#: Rounds in which each set is tried with others of its tiles that it isn't connected to.
+#: Each costs some tens of small shuffles and leaves fewer pairs to the last comparison.
+NEIGHBOUR_ROUNDS = 1
+#: Sets that each one is tried with in a round.
+NEIGHBOURS = 16
 #: Bytes of a text that are hashed at once.
 PIECE = 1 << 20
 SIGNATURE_LONGS = 4
@@ -311,23 +313,19 @@ def similar_pairs(df: DataFrame, key: str, text: str, pairs: DataFrame, sketches
 
 
 def neighbour_pairs(tiled: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """For each set up to ``2 ** turn`` that follow it in its tiles and may be similar, most often first.
+    """For each set up to ``NEIGHBOURS`` that follow it in its tiles and may be similar, most often first.
 
-    At first sets follow each other by size, then in another order each turn, and only
+    Each tile has an order of its own, another one each turn, so that large groups mix. Only
     sets that ``components`` doesn't connect count.
     """
-    if components is None:
-        rows, by = tiled.withColumn("component", F.col("node")), [F.col("n"), F.col("node")]
-    else:
-        rows = _with_components(tiled, components)
-        by = [F.xxhash64("node", F.lit(turn))]
-    order = Window.partitionBy("shingle").orderBy(*by)
+    rows = _with_components(tiled, components) if components else tiled.withColumn("component", F.col("node"))
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("node", "shingle", F.lit(turn)))
     names = ("node", "n", "rest", "component")
     both = rows.select(*(F.col(c).alias(f"{c}_a") for c in names), *(F.lead(c).over(order).alias(f"{c}_b") for c in names))
     following = both.where((F.col("component_a") != F.col("component_b")) & _may_follow())
     times = following.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).count()
-    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
-    return times.withColumn("_place", place).where(F.col("_place") <= 2**turn).select("a", "b")
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), F.xxhash64("a", "b")))
+    return times.withColumn("_place", place).where(F.col("_place") <= NEIGHBOURS).select("a", "b")
 
 
 def _with_components(tiled: DataFrame, components: DataFrame) -> DataFrame:
