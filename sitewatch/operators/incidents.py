@@ -9,12 +9,15 @@ the join is an equi-join on (site_id, bucket) followed by the exact bounds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewatch import config
 from sitewatch.functions.columns import canonical_incident_type, seconds_between
-from sitewatch.operators.thresholds import load_rules
+from sitewatch.operators.alerts import apply_cooldown
+from sitewatch.operators.thresholds import distinct_violations, load_rules
 from sitewatch.sources.readings import clean_readings
 
 HOUR_US = 3_600_000_000
@@ -202,6 +205,22 @@ def label_balance(labels: DataFrame, min_positives: int = 50) -> DataFrame:
     )
 
 
+def label_changes(labels: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every reading's right label beside the stored one, and what has to be done about it.
+
+    ``action`` is 'insert' for a reading without a stored label, 'update' where the stored
+    one is missing or wrong, 'delete' where the reading is gone, and null where all is well.
+    """
+    right = labels.select("reading_id", "label", F.lit(True).alias("_read"))
+    both = right.join(stored.select("reading_id", F.col("label").alias("stored_label"), F.lit(True).alias("_stored")), "reading_id", "full")
+    action = (
+        F.when(F.col("_stored").isNull(), "insert")
+        .when(F.col("_read").isNull(), "delete")
+        .when(~F.col("stored_label").eqNullSafe(F.col("label")), "update")
+    )
+    return both.select("reading_id", action.alias("action"), "stored_label", "label")
+
+
 def class_weights(labels: DataFrame) -> DataFrame:
     """Balanced weights n / (2 * n_c) per occurring class."""
     per = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -237,3 +256,57 @@ def incident_warnings(
         .fillna(0, ["n_readings", "n_violations"])
         .withColumn("lead_seconds", seconds_between(F.col("occurred_at"), F.col("first_violation_ts")))
     )
+
+
+# --------------------------------------------------------------- backtest
+def incidents_preceded_by(rows: DataFrame, incidents: DataFrame, keys: tuple[str, ...] = (), cfg: config.RiskConfig = config.DEFAULT_RISK) -> DataFrame:
+    """Incidents (with the ``keys`` of the rows) that some row of their site came before, within the window.
+
+    A window [t - length, t) touches two buckets of its length, one up to its end and one
+    from its start. So a bucket's first and last time tell whether a row lies in the window,
+    and rows and incidents are never paired.
+    """
+    window_us = cfg.risk_window_seconds * 1_000_000
+    ts, t = F.unix_micros("ts"), F.unix_micros("occurred_at")
+    spans = rows.withColumn("_bucket", _bucket("ts", window_us)).groupBy(*keys, "site_id", "_bucket")
+    spans = spans.agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"))
+    windows = _incident_buckets(clean_incidents(incidents), window_us, 1, window_us)
+    hits = windows.join(spans, ["site_id", "_bucket"]).where((F.col("_to") >= t - F.lit(window_us)) & (F.col("_from") < t))
+    return hits.select(*keys, "incident_id").distinct()
+
+
+def threshold_backtest(
+    readings: DataFrame,
+    incidents: DataFrame,
+    rules: DataFrame,
+    cooldown_seconds: int = config.DEFAULT_ALERTS.cooldown_seconds,
+    num_chunks: int | None = None,
+) -> DataFrame:
+    """Per threshold profile, how its alerts agree with the incidents that followed.
+
+    A false alert has no incident at its site within the risk window after it. An incident
+    counts if its site has readings in the window before it; it is missed if none of them
+    raised an alert. A profile without alerts gets a row of zeros.
+    """
+    # A few profiles of a few rules each.
+    profiles = sorted(p for p, in rules.select("profile").distinct().collect())
+    broken = [distinct_violations(readings, load_rules(rules, p)).withColumn("profile", F.lit(p)) for p in profiles]
+    alerts = apply_cooldown(
+        reduce(DataFrame.unionByName, broken).select("profile", "station_id", "site_id", "sensor", "bound", "ts", "reading_id"),
+        ["profile", "station_id", "sensor", "bound"],
+        ["ts", "reading_id"],
+        cooldown_seconds,
+        num_chunks,
+    ).checkpoint()
+    raised = label_rows(alerts, incidents).groupBy("profile").agg(F.count("*").alias("n_alerts"), F.count_if(F.col("label") == 0).alias("n_false_alerts"))
+    warned = incidents_preceded_by(alerts, incidents, ("profile",)).groupBy("profile").agg(F.count("*").alias("n_warned"))
+    seen = incidents_preceded_by(readings, incidents).agg(F.count("*").alias("n_incidents")).first()[0]
+    found = rules.select("profile").distinct().join(raised, "profile", "left").join(warned, "profile", "left").fillna(0)
+    return found.select(
+        "profile",
+        "n_alerts",
+        "n_false_alerts",
+        F.lit(seen).cast("long").alias("n_incidents"),
+        "n_warned",
+        (F.lit(seen) - F.col("n_warned")).cast("long").alias("n_missed"),
+    )

@@ -284,6 +284,29 @@ def prediction_rates(scored: DataFrame) -> DataFrame:
     )
 
 
+def weekly_drift(features: DataFrame, trained: DataFrame) -> DataFrame:
+    """Per feature and UTC week, how far its mean and spread are from those a model was trained on.
+
+    ``trained`` is one version of the stored models. ``shift`` is in training deviations and
+    ``spread`` relative to them; both are null for a feature that was constant in training.
+    """
+    week = F.to_date(F.date_trunc("week", "ts")).alias("week")
+    weeks = features.groupBy(week).agg(
+        F.count("*").alias("n_readings"),
+        *(F.struct(F.avg(f).alias("mean"), F.stddev_pop(f).alias("std")).alias(f) for f in config.FEATURE_NAMES),
+    )
+    long = weeks.unpivot(["week", "n_readings"], list(config.FEATURE_NAMES), "feature", "now")
+    scale = F.when(F.col("scale") != 0, F.col("scale"))
+    return long.join(F.broadcast(trained), "feature").select(
+        "model_version",
+        "feature",
+        "week",
+        "n_readings",
+        ((F.col("now.mean") - F.col("center")) / scale).alias("shift"),
+        (F.col("now.std") / scale).alias("spread"),
+    )
+
+
 def scored_readings(
     readings: DataFrame,
     model_baselines: DataFrame,

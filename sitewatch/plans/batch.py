@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sitewatch import config
 from sitewatch.operators import alerts as A
+from sitewatch.operators import health as H
 from sitewatch.operators import incidents as I
 from sitewatch.operators import model as M
 from sitewatch.operators import rolling as R
@@ -253,7 +254,43 @@ def risk_model_backtest(spark: SparkSession, data_dir: str, num_chunks: int | No
     return reduce(DataFrame.unionByName, rates)
 
 
+def model_drift(spark: SparkSession, data_dir: str, num_chunks: int | None = None) -> DataFrame:
+    """How far each stored model's features have moved, week by week, from those it was trained on."""
+    t = Tables(spark, data_dir)
+    rolled = write_table(spark, M.rolled_features(M.feature_sequence(t.readings, "gaps", num_chunks)), "rolled_features")
+    # One row per stored version, a handful.
+    versions = t.risk_models.groupBy("model_version").agg(F.min("pct_scale")).sort("model_version").collect()
+    return reduce(
+        DataFrame.unionByName,
+        (
+            M.weekly_drift(
+                M.model_features(rolled, M.load_baseline(t.model_baselines, version), pct_scale),
+                t.risk_models.where(F.col("model_version") == version),
+            )
+            for version, pct_scale in versions
+        ),
+    )
+
+
+# ---------------------------------------------------------------- sensors
+def sensor_health(spark: SparkSession, data_dir: str, num_chunks: int | None = None) -> DataFrame:
+    """Sensors that need service: values missing, silent or stuck."""
+    return H.sensor_health(station_sequence(Tables(spark, data_dir).readings, num_chunks))
+
+
+def probe_calibration(spark: SparkSession, data_dir: str, within_seconds: int = 600, num_chunks: int | None = None) -> DataFrame:
+    """The correction each sensor needs, judged by hand-held probes read at about the same time."""
+    t = Tables(spark, data_dir)
+    return H.probe_calibration(H.nearest_values(t.probe_readings, t.readings, within_seconds, num_chunks))
+
+
 # ------------------------------------------------------------- incidents
+def threshold_backtest(spark: SparkSession, data_dir: str, num_chunks: int | None = None) -> DataFrame:
+    """How well the alerts of each threshold profile foretold the incidents of the past."""
+    t = Tables(spark, data_dir)
+    return I.threshold_backtest(t.readings, t.incidents, t.threshold_rules, num_chunks=num_chunks)
+
+
 def incident_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return I.incident_labels(t.readings, t.incidents).select("reading_id", "station_id", "ts", "label")

@@ -430,3 +430,63 @@ SELECT i.incident_id, i.site_id, i.occurred_at, coalesce(n_readings, 0) AS n_rea
   first_violation_ts, (epoch_us(i.occurred_at) - epoch_us(first_violation_ts)) / 1e6 AS lead_seconds
 FROM incidents i LEFT JOIN n USING (incident_id) LEFT JOIN v USING (incident_id) WHERE i.occurred_at IS NOT NULL
 """
+
+SENSOR_HEALTH_SQL = (
+    "WITH"
+    + _CLEAN
+    + """,
+extent AS (SELECT station_id, min(ts) AS a, max(ts) AS b FROM clean GROUP BY 1),
+v AS (
+  SELECT *, lag(value) OVER w AS before, row_number() OVER w AS i
+  FROM long WHERE value IS NOT NULL WINDOW w AS (PARTITION BY station_id, sensor ORDER BY ts, reading_id)
+),
+marked AS (SELECT *, sum(CASE WHEN before = value THEN 0 ELSE 1 END) OVER (PARTITION BY station_id, sensor ORDER BY i) AS run FROM v),
+runs AS (SELECT station_id, sensor, run, count(*) AS n, min(ts) AS since FROM marked GROUP BY ALL),
+best AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY station_id, sensor ORDER BY n DESC, run) = 1),
+times AS (
+  SELECT station_id, sensor, ts FROM v
+  UNION ALL SELECT station_id, s.sensor, t FROM extent, (VALUES ('temperature'), ('humidity'), ('gas')) s(sensor), LATERAL (VALUES (a), (b)) e(t)
+),
+steps AS (SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY station_id, sensor ORDER BY ts)) AS us FROM times),
+gaps AS (SELECT station_id, sensor, max(us) / 1e6 AS longest_gap_seconds FROM steps GROUP BY ALL),
+counts AS (SELECT station_id, sensor, count(*) AS n_readings, count(*) - count(value) AS n_missing FROM long GROUP BY ALL)
+SELECT station_id, sensor, n_readings, n_missing, longest_gap_seconds, coalesce(n, 0) AS longest_stuck, since AS stuck_since
+FROM counts JOIN gaps USING (station_id, sensor) LEFT JOIN best USING (station_id, sensor)
+"""
+)
+
+PROBE_CALIBRATION_SQL = (
+    "WITH"
+    + _CLEAN
+    + """,
+probes AS (
+  SELECT probe_id, station_id, ts, u.sensor, u.v AS probed
+  FROM probe_readings, LATERAL (VALUES ('temperature', temperature), ('humidity', humidity), ('gas', gas)) u(sensor, v)
+  WHERE isfinite(u.v)
+),
+near AS (
+  SELECT p.probe_id, p.sensor, l.value,
+         row_number() OVER (PARTITION BY p.probe_id, p.sensor ORDER BY abs(epoch_us(p.ts) - epoch_us(l.ts)), l.ts, l.reading_id) AS rank
+  FROM probes p JOIN long l ON l.station_id = p.station_id AND l.sensor = p.sensor AND l.value IS NOT NULL
+   AND l.ts BETWEEN p.ts - INTERVAL 10 MINUTE AND p.ts + INTERVAL 10 MINUTE
+)
+SELECT p.station_id, p.sensor, count(*) AS n_probes, count(n.value) AS n_pairs, round(median(p.probed - n.value), 6) AS correction
+FROM probes p LEFT JOIN near n ON n.probe_id = p.probe_id AND n.sensor = p.sensor AND n.rank = 1
+GROUP BY ALL
+"""
+)
+
+LABEL_REFRESH_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, site_id, ts FROM readings),
+fresh AS (
+  SELECT reading_id, CAST(EXISTS (
+    SELECT 1 FROM incidents i
+    WHERE i.site_id = r.site_id AND r.ts >= i.occurred_at - INTERVAL 1 HOUR AND r.ts < i.occurred_at
+  ) AS INT) AS label FROM r
+)
+SELECT coalesce(f.reading_id, s.reading_id) AS reading_id,
+       CASE WHEN s.reading_id IS NULL THEN 'insert' WHEN f.reading_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+       s.label AS stored_label, f.label
+FROM fresh f FULL JOIN risk_labels s ON s.reading_id = f.reading_id
+WHERE f.label IS DISTINCT FROM s.label OR f.reading_id IS NULL OR s.reading_id IS NULL
+"""

@@ -15,6 +15,8 @@ TABLES = (
     "gas_samples",
     "csv_lines",
     "incidents",
+    "probe_readings",
+    "risk_labels",
     "alert_actions",
     "threshold_rules",
     "risk_models",
