@@ -18,7 +18,8 @@ from sitewatch.llm.text import utf8
 
 #: Characters of a passage, and characters for each edit that it allows.
 PASSAGE, PER_EDIT = 48, 12
-#: Items with fewer characters say too little to show a leak.
+#: Items with fewer characters are found only unchanged and as whole words. They say too
+#: little to drop a document for.
 LEAST_CHARACTERS = 24
 #: Characters of test items that share one automaton. More items take more passes.
 BLOCK_CHARACTERS = 2_000_000
@@ -66,7 +67,7 @@ def piece_automaton(items: list[tuple[int, str]]) -> ahocorasick.Automaton | Non
     pieces: dict[str, list] = {}
     for item, text in items:
         for passage in dict.fromkeys(passages(text)):
-            parts = len(passage) // PER_EDIT
+            parts = max(1, len(passage) // PER_EDIT)
             cuts = [len(passage) * i // parts for i in range(parts + 1)]
             for start, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(passage[start:end], []).append((item, passage, start))
@@ -79,6 +80,10 @@ def piece_automaton(items: list[tuple[int, str]]) -> ahocorasick.Automaton | Non
     return automaton
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    return not text[start - 1 : start].isalnum() and not text[end : end + 1].isalnum()
+
+
 def leaks(text: str, automaton: ahocorasick.Automaton) -> dict[int, tuple[int, int, int]]:
     """Per item found: passages found, fewest edits and place of the first, in characters."""
     found: dict[tuple[int, str], tuple[int, int]] = {}
@@ -88,7 +93,9 @@ def leaks(text: str, automaton: ahocorasick.Automaton) -> dict[int, tuple[int, i
             start = end + 1 - length - offset
             if (item, passage) in found or (passage, start) in tried:
                 continue
-            budget = len(passage) // PER_EDIT - 1
+            if len(passage) < LEAST_CHARACTERS and not _whole_words(text, start, end + 1):
+                continue
+            budget = max(1, len(passage) // PER_EDIT) - 1
             if text.startswith(passage, max(start, 0)):
                 edits = 0
             else:
@@ -104,12 +111,12 @@ def leaks(text: str, automaton: ahocorasick.Automaton) -> dict[int, tuple[int, i
     return out
 
 
-def item_blocks(items: DataFrame, item: str = "item_id", text: str = "text") -> Iterator[list[tuple[int, str]]]:
-    """Test items in blocks of bounded size, without null, short or repeated ones."""
+def item_blocks(items: DataFrame, item: str = "item_id", text: str = "text", least: int = 1) -> Iterator[list[tuple[int, str]]]:
+    """Test items of at least ``least`` characters in blocks of bounded size, without null or repeated ones."""
     block, size = [], 0
     for number, content in items.select(item, utf8(text)).where(F.col(item).isNotNull()).distinct().toLocalIterator():
         content = normalised(content)
-        if len(content) < LEAST_CHARACTERS:
+        if len(content) < least:
             continue
         if size + len(content) > BLOCK_CHARACTERS and block:
             yield block
@@ -138,7 +145,8 @@ def find_leaks(df: DataFrame, items: DataFrame, key: str = "doc_id", text: str =
 
     Returns the key, ``item_id``, ``passages`` (how many of the item's passages occur),
     ``edits`` (fewest in a passage) and ``at`` (character where the first one starts in
-    the normalised text). Null and empty texts quote nothing. Repeated rows each get
+    the normalised text). Items under ``LEAST_CHARACTERS`` must occur unchanged, as whole
+    words. Null and empty texts quote nothing. Repeated rows each get
     their rows. Without items, or without documents, there are no rows.
     """
     parts = []
@@ -152,7 +160,7 @@ def find_leaks(df: DataFrame, items: DataFrame, key: str = "doc_id", text: str =
 
 
 def without_leaks(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``df``, with all columns, that quote no test item."""
-    for block in item_blocks(items):
+    """The rows of ``df``, with all columns, that quote no test item of ``LEAST_CHARACTERS`` or more."""
+    for block in item_blocks(items, least=LEAST_CHARACTERS):
         df = df.where(F.size(leak_finder(df, block)(utf8(text))) == 0)
     return df

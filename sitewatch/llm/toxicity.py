@@ -47,6 +47,9 @@ _EDGE = re.compile(r"^[^\w@$!|+(€£]+|[^\w@$(€£]+$|^([^\w])\1\1+|([^\w])\2\
 LABELLED_ROWS = 16_000
 #: Word beginnings of these lengths in characters count as signs, besides whole words.
 BEGINNINGS = range(3, 10)
+#: A beginning is no sign if a longer one covers this share of its toxic texts: insults
+#: that start with "mor" say nothing about "more" if they all are "moron".
+COVERED = 0.8
 #: A sign must occur in so many labelled toxic texts.
 LEAST_TEXTS = 4
 SIGNS = 100_000
@@ -211,6 +214,15 @@ class ToxicityModel:
         return find
 
 
+def telling_signs(toxic_texts: dict[str, int]) -> set[str]:
+    """The signs without those beginnings that only repeat what a longer one says."""
+    longer: Counter[str] = Counter()
+    for sign, n in toxic_texts.items():
+        if not sign.endswith(" "):
+            longer[sign[:-1]] = max(longer[sign[:-1]], n)
+    return {s for s, n in toxic_texts.items() if s.endswith(" ") or longer[s] < COVERED * n}
+
+
 def lexicon_weights(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, float]:
     """Log odds, less one standard error, of each sign that is likelier in toxic texts.
 
@@ -268,6 +280,8 @@ def fit_toxicity(
     counts = by_sign(counted)
     often = counts.where(F.col("toxic_0") + F.col("toxic_1") >= LEAST_TEXTS)
     found = often.orderBy(F.desc(F.col("toxic_0") + F.col("toxic_1")), "sign").limit(SIGNS).toPandas()
+    telling = telling_signs(dict(zip(found["sign"], found["toxic_0"] + found["toxic_1"])))
+    found = found[found["sign"].isin(telling)]
     sizes = {(h, t): n for h, t, n in sample.groupBy("half", "toxic").count().collect()}
 
     def lexicon(counts: pd.DataFrame, *halves: int) -> dict[str, float]:

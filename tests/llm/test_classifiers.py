@@ -1,6 +1,7 @@
 """Quality and toxicity classifiers on invented texts, judged on held-out rows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,6 +67,15 @@ def test_toxicity_finds_insults_tied_to_words_or_split_by_gaps(spark):
     assert [x for i, x in enumerate([*hidden, *clean], 400) if scores[i] >= 0.5] == hidden
 
 
+def test_short_beginnings_of_one_insult_are_no_signs():
+    words = {"moron": 30, "morons": 9, "trashy": 8, "trashier": 8}
+    counts = Counter()
+    for word, n in words.items():
+        counts.update(dict.fromkeys(toxicity.signs(word), n))
+    telling = toxicity.telling_signs(counts)
+    assert {s for s in telling if not s.endswith(" ")} == {"moron", "morons", "trash", "trashy", "trashier"}
+
+
 @pytest.mark.parametrize(
     ("disguised", "plain"),
     [("gr1mble", "grimble"), ("s.n.o.r.f", "snorf"), ("grimbleeee", "grimble"), ("gr!mbl3", "grimble"), ("grimble", "grimble"), ("(snorf)", "snorf"), ("2024", "2024")],

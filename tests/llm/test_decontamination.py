@@ -70,3 +70,12 @@ def test_no_items_no_rows_and_repeated_rows(spark):
     assert decontamination.without_leaks(df, _items(spark, [])).count() == 3
     assert [r["doc_id"] for r in decontamination.find_leaks(df, _items(spark, [item])).collect()] == [1, 1]
     assert decontamination.find_leaks(documents(spark, []), _items(spark, [item])).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Who said: is it so? Nobody.", "this is it someone", "is it  SO", "a cat", "a category"]
+    items = _items(spark, ["is it so", "a cat", "?"])
+    df = documents(spark, texts)
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(df, items).collect()}
+    assert found == {(0, 100), (2, 100), (3, 101)}
+    assert decontamination.without_leaks(df, items).count() == len(texts)
