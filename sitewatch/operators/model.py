@@ -208,7 +208,7 @@ def feature_sequence(
     ``fill='gaps'`` keeps missing values and adds what fills them (monitoring);
     ``fill='forward'`` fills forward, then with 0 (training).
     """
-    seq = station_sequence(readings, num_chunks)
+    seq = station_sequence(readings.drop("received_at"), num_chunks)
     return seq.derive(fill_gaps(seq, suffix=KNOWN, rest=None) if fill == "gaps" else forward_fill(seq))
 
 
@@ -322,6 +322,11 @@ def scored_readings(
     return seq, score(feats, model)
 
 
+def scored_sequence(seq: KeyedSequence, scored: DataFrame) -> KeyedSequence:
+    """The scored readings, stored for several uses without the features that their scores come from."""
+    return seq.derive(scored.drop("site_id", *config.FEATURE_NAMES))
+
+
 def risk_alerts(scored: DataFrame) -> DataFrame:
     """One trend alert per positively scored reading."""
     return scored.filter(F.col("risk_prediction") == 1).select(

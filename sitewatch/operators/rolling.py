@@ -43,129 +43,107 @@ def fill_gaps(
     With a ``suffix`` the sensors stay as they are, and ``<s><suffix>`` holds the filled values.
     """
     back = seq.chunk_window().rowsBetween(*RUNNING)
-    ahead = seq.reverse_chunk_window().rowsBetween(*RUNNING)
-    rows = _join_carries(seq.rows, seq, seq.carries(last=sensors, first=sensors))
+    rows = _join_carries(seq.rows, seq, seq.carries(last=sensors, very_first=sensors))
     filled = {
         f"{s}{suffix}": F.coalesce(
             F.last(s, ignorenulls=True).over(back),
             F.col(f"_before_{s}"),
-            F.last(s, ignorenulls=True).over(ahead),
-            F.col(f"_after_{s}"),
+            # Without an earlier value, the next one is the key's first.
+            F.col(f"_first_{s}"),
             F.lit(rest).cast("double"),
         )
         for s in sensors
     }
-    helpers = [f"_before_{s}" for s in sensors] + [f"_after_{s}" for s in sensors]
+    helpers = [f"_before_{s}" for s in sensors] + [f"_first_{s}" for s in sensors]
     return rows.withColumns(filled).drop(*helpers)
 
 
 # ---------------------------------------------------------------------- EWMA
+BLOCK = "_block"
+
+
 def ewma_block(alpha: float) -> int:
-    """Rows per block so that (1 - alpha) ** block < 5e-18 and 1/(1-alpha)**block is finite."""
-    beta = 1.0 - alpha
-    return max(1, math.ceil(40.0 / -math.log(beta)))
+    """Rows per block so that 1 / (1 - alpha) ** block stays far below the largest double."""
+    return max(1, math.floor(200.0 / -math.log(1.0 - alpha)))
+
+
+def _with_blocks(rows: DataFrame, alpha: float) -> DataFrame:
+    """Adds the block of a row: its chunk cut into stretches of ``ewma_block`` rows."""
+    return rows.withColumn(BLOCK, F.floor((F.col(LIDX) - 1) / ewma_block(alpha)))
+
+
+def _block_sums(rows: DataFrame, seq: KeyedSequence, sensors: Sequence[str], alpha: float) -> DataFrame:
+    """Per row, the values of its block so far: their number ``_ewm_<s>`` and weighted sum ``_ewS_<s>``.
+
+    The m-th value weighs alpha / beta**m, so the sum times beta**m is the block's own part
+    of the EWMA after m values.
+    """
+    running = Window.partitionBy(seq.key, CHUNK, BLOCK).orderBy(LIDX).rowsBetween(*RUNNING)
+    rows = rows.withColumns({f"_ewm_{s}": F.count(s).over(running) for s in sensors})
+    weight = {s: F.pow(F.lit(1.0 - alpha), -F.col(f"_ewm_{s}").cast("double")) for s in sensors}
+    return rows.withColumns({f"_ewS_{s}": F.sum(F.lit(alpha) * F.col(s) * weight[s]).over(running) for s in sensors})
 
 
 def _ewma_carries(seq: KeyedSequence, sensors: Sequence[str], alpha: float) -> DataFrame:
-    """Exact EWMA state at each chunk border.
+    """Exact EWMA state before each block: ``_ewb_<s>``, and the key's first value ``_ewx0_<s>``.
 
-    For chunk k with m_k values, L_k is its EWMA end value started from 0, and
+    For block k with m_k values, L_k is its EWMA end value started from 0, and
     y_k = L_k + beta**m_k * y_(k-1), seeded with the key's first value x0 (the
-    recurrence then reproduces y = x0 on the first value).  Terms older than
-    two blocks of values weigh below 1e-34 and are left out, so each chunk
-    folds only a bounded list of earlier chunk summaries.
+    recurrence then reproduces y = x0 on the first value).  Values further back
+    than the horizon weigh below 1e-34 and are left out, so each block folds only
+    a bounded list of earlier block summaries.
     """
-    beta = 1.0 - alpha
-    horizon = 2 * ewma_block(alpha)
+    beta = F.lit(1.0 - alpha)
+    horizon = math.ceil(80.0 / -math.log(1.0 - alpha))
     key = seq.key
-    after = seq.reverse_chunk_window().rowsBetween(Window.unboundedPreceding, -1)
-    counted = seq.rows.select(
-        key, CHUNK, LIDX, *sensors, *[F.count(s).over(after).alias(f"_rev_{s}") for s in sensors]
-    )
+    rows = _block_sums(_with_blocks(seq.rows.select(key, CHUNK, LIDX, *sensors), alpha), seq, sensors, alpha)
     aggs = []
     for s in sensors:
-        rev = F.col(f"_rev_{s}")
-        weight = F.pow(F.lit(beta), rev.cast("double"))
         aggs += [
             F.count(s).alias(f"_m_{s}"),
-            F.sum(F.when(F.col(s).isNotNull() & (rev < horizon), F.lit(alpha) * F.col(s) * weight)).alias(f"_L_{s}"),
+            (F.max_by(f"_ewS_{s}", LIDX) * F.pow(beta, F.count(s).cast("double"))).alias(f"_L_{s}"),
             F.min_by(F.col(s), F.when(F.col(s).isNotNull(), F.col(LIDX))).alias(f"_x0_{s}"),
         ]
-    summary = seq.summary(*aggs, source=counted).checkpoint(eager=True)
-    sw = seq.summary_window()
-    whole = Window.partitionBy(key)
-    out = summary.select(key, CHUNK)
+    blocks = rows.groupBy(key, CHUNK, BLOCK).agg(*aggs)
+    in_order = Window.partitionBy(key).orderBy(CHUNK, BLOCK)
+    blocks = blocks.withColumns({f"_M_{s}": F.sum(f"_m_{s}").over(in_order.rowsBetween(*RUNNING)) for s in sensors})
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = blocks.withColumns({f"_ewx0_{s}": F.first(f"_x0_{s}", ignorenulls=True).over(whole) for s in sensors})
     for s in sensors:
-        m, L, x0 = f"_m_{s}", f"_L_{s}", f"_x0_{s}"
-        part = summary.select(
-            key,
-            CHUNK,
-            m,
-            F.coalesce(F.col(L), F.lit(0.0)).alias(L),
-            F.sum(m).over(sw.rowsBetween(*RUNNING)).alias("_M"),
-            F.first(x0, ignorenulls=True).over(whole).alias("_X0"),
+        near = Window.partitionBy(key).orderBy(f"_M_{s}").rangeBetween(-horizon, 0)
+        terms = F.when(F.col(f"_m_{s}") > 0, F.struct(F.col(f"_M_{s}").alias("M"), F.col(f"_L_{s}").alias("L")))
+        blocks = blocks.withColumn(f"_terms_{s}", F.collect_list(terms).over(near))
+
+    def end(s: str) -> Column:
+        total = F.aggregate(
+            f"_terms_{s}",
+            F.lit(0.0),
+            lambda acc, t: acc + t["L"] * F.pow(beta, (F.col(f"_M_{s}") - t["M"]).cast("double")),
         )
-        with_values = part.filter(F.col(m) > 0)
-        frame = Window.partitionBy(key).orderBy("_M").rangeBetween(-horizon, 0)
-        terms = F.collect_list(F.struct(F.col("_M").alias("M"), F.col(L).alias("L"))).over(frame)
-        end = with_values.select(
-            key,
-            CHUNK,
-            (
-                F.aggregate(
-                    terms,
-                    F.lit(0.0),
-                    lambda acc, t: acc + t["L"] * F.pow(F.lit(beta), (F.col("_M") - t["M"]).cast("double")),
-                )
-                + F.pow(F.lit(beta), F.col("_M").cast("double")) * F.col("_X0")
-            ).alias("_Y"),
-        )
-        state = part.join(end, [key, CHUNK], "left").select(
-            key,
-            CHUNK,
-            F.last("_Y", ignorenulls=True).over(sw.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_ewb_{s}"),
-            F.col("_X0").alias(f"_ewx0_{s}"),
-        )
-        out = out.join(state, [key, CHUNK])
-    return out
-
-
-def _ewma_columns(df: DataFrame, seq: KeyedSequence, s: str, alpha: float, out: str) -> DataFrame:
-    """EWMA of column ``s`` for non-halo rows of ``df`` (which holds the carries)."""
-    beta = 1.0 - alpha
-    if beta <= 0.0:
-        w = seq.chunk_window().rowsBetween(*RUNNING)
-        x = F.when(~F.col(HALO), F.col(s))
-        return df.withColumn(out, F.coalesce(F.last(x, ignorenulls=True).over(w), F.col(f"_ewb_{s}")))
-    block = ewma_block(alpha)
-    w = seq.chunk_window()
-    running = w.rowsBetween(*RUNNING)
-    x = F.when(~F.col(HALO), F.col(s))
-    m, blk = f"_ewm_{s}", f"_ewblk_{s}"
-    df = df.withColumn(m, F.count(x).over(running))
-    df = df.withColumn(blk, F.when(x.isNotNull(), F.floor((F.col(m) - 1) / block)))
-    base = F.col(blk) * F.lit(block)
-    block_w = Window.partitionBy(seq.key, CHUNK, blk).orderBy(*seq.order).rowsBetween(*RUNNING)
-    term = F.lit(alpha) * x * F.pow(F.lit(beta), (base - F.col(m)).cast("double"))
-    S = f"_ewS_{s}"
-    df = df.withColumn(S, F.when(x.isNotNull(), F.sum(term).over(block_w)))
-    ends = F.when(x.isNotNull() & (F.col(m) % block == 0), F.col(S))
-    prev_end = F.last(ends, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    carry_in = F.coalesce(F.col(f"_ewb_{s}"), F.col(f"_ewx0_{s}"))
-    beta_b = F.lit(beta**block)
-    start = (
-        F.when(F.col(blk) == 0, carry_in)
-        .when(F.col(blk) == 1, beta_b * (prev_end + carry_in))
-        .otherwise(beta_b * prev_end)
-    )
-    value = F.when(
-        x.isNotNull(),
-        F.pow(F.lit(beta), (F.col(m) - base).cast("double")) * (F.col(S) + start),
+        M = F.col(f"_M_{s}")
+        return F.when(M > 0, total + F.pow(beta, M.cast("double")) * F.col(f"_ewx0_{s}"))
+
+    blocks = blocks.withColumns({f"_Y_{s}": end(s) for s in sensors})
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select(
+        key,
+        CHUNK,
+        BLOCK,
+        *[F.last(f"_Y_{s}", ignorenulls=True).over(before).alias(f"_ewb_{s}") for s in sensors],
+        *[f"_ewx0_{s}" for s in sensors],
     )
-    Y = f"_ewy_{s}"
-    df = df.withColumn(Y, value)
-    df = df.withColumn(out, F.coalesce(F.last(Y, ignorenulls=True).over(running), F.col(f"_ewb_{s}")))
-    return df.drop(m, blk, S, Y)
+
+
+def _with_ewma(rows: DataFrame, seq: KeyedSequence, sensors: Sequence[str], alpha: float) -> DataFrame:
+    """Adds ``<s>_ewma`` to rows in blocks, which hold the carries."""
+    rows = _block_sums(rows, seq, sensors, alpha)
+    ewma = {}
+    for s in sensors:
+        m, before = F.col(f"_ewm_{s}"), F.col(f"_ewb_{s}")
+        start = F.coalesce(before, F.col(f"_ewx0_{s}"))
+        here = F.pow(F.lit(1.0 - alpha), m.cast("double")) * (F.col(f"_ewS_{s}") + start)
+        ewma[f"{s}_ewma"] = F.when(m > 0, here).otherwise(before)
+    return rows.withColumns(ewma).drop(BLOCK, *[f"{c}_{s}" for s in sensors for c in ("_ewm", "_ewS")])
 
 
 # ----------------------------------------------------------- rolling features
@@ -191,23 +169,23 @@ def rolling_features(
     )
     needs_halo = parts & {"mavg", "roc", "roc_pct", "rstd"}
     rows = seq.with_halo(cfg.lookback) if needs_halo else seq.rows.withColumn(HALO, F.lit(False))
-    carry_frames = []
     if "roc_pct" in parts:
-        carry_frames.append(seq.carries(last_non_zero=sensors))
+        rows = _join_carries(rows, seq, seq.carries(last_non_zero=sensors))
+    w = Window.partitionBy(seq.key, CHUNK).orderBy(LIDX)
     if "ewma" in parts:
-        carry_frames.append(_ewma_carries(seq, sensors, cfg.alpha))
-    for cf in carry_frames:
-        rows = _join_carries(rows, seq, cf)
-    w = seq.chunk_window()
+        carries = size_checked_broadcast(_ewma_carries(seq, sensors, cfg.alpha))
+        rows = _with_blocks(rows, cfg.alpha).join(carries, [seq.key, CHUNK, BLOCK], "left")
+        # Blocks follow each other in a chunk, so this is the same order, and one sort serves all windows.
+        w = Window.partitionBy(seq.key, CHUNK).orderBy(BLOCK, LIDX)
     running = w.rowsBetween(*RUNNING)
     new: dict[str, Column] = {}
     for s in sensors:
         x = F.col(s)
         if "mavg" in parts:
             short = F.avg(x).over(w.rowsBetween(-(cfg.short_window - 1), 0))
-            long_ = F.avg(x).over(w.rowsBetween(-(cfg.long_window - 1), 0))
             new[f"{s}_mavg_short"] = short
-            new[f"{s}_mavg_long"] = long_
+            if cfg.long_window != cfg.short_window:
+                new[f"{s}_mavg_long"] = F.avg(x).over(w.rowsBetween(-(cfg.long_window - 1), 0))
         if "roc" in parts:
             new[f"{s}_roc"] = F.coalesce(x - F.lag(x).over(w), F.lit(0.0))
         if "rstd" in parts:
@@ -216,6 +194,8 @@ def rolling_features(
             )
     rows = rows.withColumns(new)
     if "mavg" in parts:
+        if cfg.long_window == cfg.short_window:
+            rows = rows.withColumns({f"{s}_mavg_long": F.col(f"{s}_mavg_short") for s in sensors})
         rows = rows.withColumns(
             {f"{s}_trend_diff": F.col(f"{s}_mavg_short") - F.col(f"{s}_mavg_long") for s in sensors}
         )
@@ -236,7 +216,6 @@ def rolling_features(
             }
         )
     if "ewma" in parts:
-        for s in sensors:
-            rows = _ewma_columns(rows, seq, s, cfg.alpha, f"{s}_ewma")
+        rows = _with_ewma(rows, seq, sensors, cfg.alpha)
     helpers = [c for c in rows.columns if c.startswith(("_p_", "_before_nz_", "_ewb_", "_ewx0_"))]
     return rows.filter(~F.col(HALO)).drop(HALO, *helpers)
