@@ -223,8 +223,8 @@ def sustained_risk_alerts(
     spark: SparkSession, data_dir: str, model_version: str = M.DEFAULT_VERSION, num_chunks: int | None = None
 ) -> DataFrame:
     t = Tables(spark, data_dir)
-    seq, scored = M.scored_readings(t.readings, t.model_baselines, t.risk_models, model_version, num_chunks=num_chunks)
-    return M.sustained_risk_alerts(seq, scored)
+    seq = M.scored_sequence(*M.scored_readings(t.readings, t.model_baselines, t.risk_models, model_version, num_chunks=num_chunks))
+    return M.sustained_risk_alerts(seq, seq.rows)
 
 
 def alert_context(

@@ -102,8 +102,8 @@ def chart_document(points: DataFrame) -> DataFrame:
 
 def _scored(spark, data_dir, version, num_chunks=None):
     t = Tables(spark, data_dir)
-    seq, scored = M.scored_readings(t.readings, t.model_baselines, t.risk_models, version, num_chunks=num_chunks)
-    return t, seq, scored.checkpoint(eager=True)
+    seq = M.scored_sequence(*M.scored_readings(t.readings, t.model_baselines, t.risk_models, version, num_chunks=num_chunks))
+    return t, seq, seq.rows
 
 
 def chart_series(spark: SparkSession, data_dir: str, model_version: str = M.DEFAULT_VERSION, max_points: int = 1000) -> DataFrame:

@@ -5,9 +5,14 @@ import random
 
 from pyspark.sql import functions as F
 
+from sitewatch import config
 from sitewatch.operators import model as M
+from sitewatch.operators import rolling as R
+from sitewatch.operators import sequence
 from sitewatch.operators import thresholds as TH
+from sitewatch.plans import training
 from sitewatch.sources.readings import station_sequence
+from sitewatch.sources.tables import RISK_LABELS
 from tests.compare import data_dir
 from tests.test_edge_cases import secs, series
 
@@ -48,3 +53,36 @@ def test_sustained_alerts_match_a_plain_loop(spark):
         if run == 3:
             expected.append(i)
     assert got == expected
+
+
+def test_more_rows_make_more_chunks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "CHUNK_ROWS", 10)
+    seq = station_sequence(series(spark, [float(i) for i in range(100)]))
+    assert seq.partitions == 10
+
+
+def test_features_need_no_exchange_of_the_rows(spark):
+    seq = station_sequence(series(spark, [float(i) for i in range(100)]), num_chunks=4)
+    plan = _plan(R.rolling_features(seq))
+    assert "Exchange hashpartitioning" not in plan, plan
+
+
+def test_labels_are_joined_before_the_features(spark):
+    r = series(spark, [1.0, 2.0, 4.0])
+    labels = spark.createDataFrame([(r.first()["reading_id"], 1)], RISK_LABELS)
+    seen = []
+
+    def features(rows):
+        seen.append(rows.columns)
+        return rows.select("reading_id", "label")
+
+    assert [tuple(row)[1:] for row in training.align_labels(r, labels, features).collect()] == [(1, 2)]
+    assert seen[0][-1] == "label"
+
+
+def test_scores_are_stored_once_without_the_features(spark):
+    seq = station_sequence(series(spark, [1.0, 2.0, 4.0]), num_chunks=2)
+    scored = seq.rows.withColumns({f: F.lit(0.0) for f in config.FEATURE_NAMES}).withColumn("risk_probability", F.lit(0.9))
+    stored = M.scored_sequence(seq, scored)
+    assert "risk_probability" in stored.rows.columns and not set(config.FEATURE_NAMES) & set(stored.rows.columns)
+    assert stored.derive(stored.rows) is stored
