@@ -6,13 +6,14 @@ import random
 from pyspark.sql import functions as F
 
 from sitewatch import config
+from sitewatch.operators import incidents as I
 from sitewatch.operators import model as M
 from sitewatch.operators import rolling as R
 from sitewatch.operators import sequence
 from sitewatch.operators import thresholds as TH
 from sitewatch.plans import training
 from sitewatch.sources.readings import station_sequence
-from sitewatch.sources.tables import RISK_LABELS
+from sitewatch.sources.tables import INCIDENTS, RISK_LABELS
 from tests.compare import data_dir
 from tests.test_edge_cases import secs, series
 
@@ -61,6 +62,16 @@ def test_more_rows_make_more_chunks(spark, monkeypatch):
     assert seq.partitions == 10
 
 
+def test_more_readings_spread_incident_pairs_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "CHUNK_ROWS", 10)
+    readings = series(spark, [float(i) for i in range(100)])
+    log = spark.createDataFrame([], INCIDENTS)
+    plan = _plan(I.incident_conditions(readings, log))
+    assert "hashpartitioning(incident_id" in plan and ", 10), REPARTITION_BY_NUM" in plan, plan
+    # The statistics of an incident are taken where its pairs are.
+    assert plan.count("Exchange hashpartitioning(incident_id") == 1, plan
+
+
 def test_features_need_no_exchange_of_the_rows(spark):
     seq = station_sequence(series(spark, [float(i) for i in range(100)]), num_chunks=4)
     plan = _plan(R.rolling_features(seq))
