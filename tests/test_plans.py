@@ -2,7 +2,9 @@
 copies are removed before violations fan out, and sustained alerts match a loop."""
 
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitewatch import config
@@ -97,3 +99,23 @@ def test_scores_are_stored_once_without_the_features(spark):
     stored = M.scored_sequence(seq, scored)
     assert "risk_probability" in stored.rows.columns and not set(config.FEATURE_NAMES) & set(stored.rows.columns)
     assert stored.derive(stored.rows) is stored
+
+
+@pytest.fixture
+def static_plans(spark):
+    """Plans that show before they run which parts are compiled."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_drift_is_aggregated_by_compiled_code(spark, static_plans):
+    names = config.FEATURE_NAMES
+    rows = spark.range(8).select(F.timestamp_seconds("id").alias("ts"), *(F.col("id").cast("double").alias(f) for f in names))
+    trained = spark.createDataFrame([("v", f, 1.5, 2.0) for f in names], "model_version string, feature string, center double, scale double")
+    drift = M.weekly_drift(rows, trained)
+    aggregates = re.findall(r"(\*\(\d+\) )?HashAggregate", _plan(drift))
+    assert aggregates and all(aggregates), _plan(drift)
+    found = {r["feature"]: (r["n_readings"], r["shift"]) for r in drift.collect()}
+    assert found == {f: (8, 1.0) for f in names}
