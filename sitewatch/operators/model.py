@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewatch import config
-from sitewatch.functions.columns import finite
 from sitewatch.operators.rolling import fill_gaps, forward_fill, rolling_features
 from sitewatch.operators.sequence import CHUNK, HALO, LIDX, KeyedSequence
 from sitewatch.operators.summaries import first_rows, unpivot_sensors
@@ -195,8 +194,12 @@ MEAN = "_mean"
 
 
 def _sanitize(df: DataFrame, names=config.FEATURE_NAMES) -> DataFrame:
-    """Missing and non-finite feature values become 0."""
-    return df.withColumns({f: F.coalesce(finite(f), F.lit(0.0)) for f in names})
+    """Missing and non-finite feature values become 0.
+
+    One comparison does for both, as NaN counts as larger than infinity. The JVM does not
+    compile long methods, so the expression for 27 features has to be short.
+    """
+    return df.withColumns({f: F.when(F.abs(f) < F.lit(math.inf), F.col(f)).otherwise(0.0) for f in names})
 
 
 def feature_sequence(

@@ -119,3 +119,19 @@ def test_drift_is_aggregated_by_compiled_code(spark, static_plans):
     assert aggregates and all(aggregates), _plan(drift)
     found = {r["feature"]: (r["n_readings"], r["shift"]) for r in drift.collect()}
     assert found == {f: (8, 1.0) for f in names}
+
+
+def test_scoring_stays_short_enough_to_be_compiled(spark, static_plans):
+    names = config.FEATURE_NAMES
+    seq = M.feature_sequence(series(spark, [1.0, 2.0, 4.0]), num_chunks=2)
+    ones = (1.0,) * len(names)
+    baseline = M.Baseline(dict.fromkeys(config.SENSORS, 1.5), dict.fromkeys(config.SENSORS, 2.0))
+    scored = M.score(M.feature_table(seq, baseline), M.RiskModel("v", names, ones, ones, ones, 0.5, 1.0))
+    code = spark._jvm.PythonSQLUtils.explainString(scored.select("reading_id", "risk_probability")._jdf.queryExecution(), "codegen")
+    # The JVM leaves methods above 8,000 bytes to its interpreter.
+    assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000
+
+
+def test_features_that_are_no_finite_number_become_zero(spark):
+    rows = spark.createDataFrame([(v,) for v in (None, float("nan"), float("inf"), float("-inf"), -2.5, 1.7e308)], "x double")
+    assert [r["x"] for r in M._sanitize(rows, ["x"]).collect()] == [0.0, 0.0, 0.0, 0.0, -2.5, 1.7e308]
