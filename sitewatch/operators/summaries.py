@@ -164,14 +164,20 @@ def recent_buffer(readings: DataFrame, size: int = 50) -> DataFrame:
 
 
 def first_rows(readings: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` distinct readings per station by (ts, reading_id)."""
+    """The first ``size`` distinct readings per station by (ts, reading_id).
+
+    Ranking sorts its rows, so readings that come too late are left out before. A station's
+    readings are dealt into groups by id; once ``size`` groups have begun, so have ``size`` readings.
+    """
+    group = F.pmod(F.xxhash64("reading_id"), F.lit(4 * size)).alias("_group")
+    begun = readings.groupBy("station_id", group).agg(F.min("ts").alias("_until"))
+    in_order = Window.partitionBy("station_id").orderBy("_until")
+    until = begun.withColumn("_r", F.row_number().over(in_order)).filter(F.col("_r") == size).drop("_r", "_group")
+    early = clean_readings(readings).join(size_checked_broadcast(until), "station_id", "left")
+    # A station with fewer groups has no such time.
+    early = early.filter(F.coalesce(F.col("ts") <= F.col("_until"), F.lit(True))).select(*readings.columns)
     w = Window.partitionBy("station_id").orderBy("ts", "reading_id")
-    return (
-        clean_readings(readings)
-        .withColumn("_r", F.dense_rank().over(w))
-        .filter(F.col("_r") <= size)
-        .distinct()
-    )
+    return early.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= size).distinct()
 
 
 def downsample_positions(seq: KeyedSequence, max_points: int = config.DEFAULT_CHART.max_points) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plan shapes that matter at scale: stored sequences keep their partitioning,
 copies are removed before violations fan out, and sustained alerts match a loop."""
 
+import datetime as dt
 import random
 import re
 
@@ -12,10 +13,11 @@ from sitewatch.operators import incidents as I
 from sitewatch.operators import model as M
 from sitewatch.operators import rolling as R
 from sitewatch.operators import sequence
+from sitewatch.operators import summaries as S
 from sitewatch.operators import thresholds as TH
 from sitewatch.plans import training
 from sitewatch.sources.readings import station_sequence
-from sitewatch.sources.tables import INCIDENTS, RISK_LABELS
+from sitewatch.sources.tables import INCIDENTS, READINGS, RISK_LABELS
 from tests.compare import data_dir
 from tests.test_edge_cases import secs, series
 
@@ -74,6 +76,18 @@ def test_more_readings_spread_incident_pairs_over_more_tasks(spark, monkeypatch)
     assert plan.count("Exchange hashpartitioning(incident_id") == 1, plan
 
 
+def test_late_readings_are_left_out_before_the_first_ones_are_ranked(spark):
+    rnd = random.Random(5)
+    hours = [("A", rnd.randrange(300)) for _ in range(2000)] + [("B", rnd.randrange(300)) for _ in range(9)]
+    rows = [(i, s, s, dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h), None, float(i), None, None) for i, (s, h) in enumerate(hours)]
+    readings = spark.createDataFrame(rows + rows[::3], READINGS)
+    first = S.first_rows(readings, 10)
+    # The ranking sorts rows below its limit only after the filter by time.
+    assert "_until" in _plan(first).rpartition("WindowGroupLimit")[2], _plan(first)
+    expected = [r[0] for s in "AB" for r in sorted((r for r in rows if r[1] == s), key=lambda r: (r[3], r[0]))[:10]]
+    assert sorted(r["reading_id"] for r in first.collect()) == sorted(expected)
+
+
 def test_features_need_no_exchange_of_the_rows(spark):
     seq = station_sequence(series(spark, [float(i) for i in range(100)]), num_chunks=4)
     plan = _plan(R.rolling_features(seq))
