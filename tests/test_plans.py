@@ -19,7 +19,7 @@ from sitewatch.plans import training
 from sitewatch.sources.readings import station_sequence
 from sitewatch.sources.tables import INCIDENTS, READINGS, RISK_LABELS
 from tests.compare import data_dir
-from tests.test_edge_cases import secs, series
+from tests.test_edge_cases import T0, secs, series
 
 
 def _plan(df) -> str:
@@ -76,6 +76,21 @@ def test_more_readings_spread_incident_pairs_over_more_tasks(spark, monkeypatch)
     assert plan.count("Exchange hashpartitioning(incident_id") == 1, plan
 
 
+def test_readings_are_exchanged_once_for_all_their_incidents(spark):
+    readings = series(spark, [float(i) for i in range(100)])
+    site = readings.first()["site_id"]
+    times = [(f"I{i}", site, T0 + dt.timedelta(minutes=40, seconds=i)) for i in range(5)]
+    log = spark.createDataFrame(times, "incident_id string, site_id string, occurred_at timestamp")
+    log = log.select(*(F.col(f.name) if f.name in log.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in INCIDENTS))
+    pairs = I.pre_incident_pairs(readings.union(readings), log.union(log))
+    plan = _plan(pairs)
+    # Readings are paired with incidents after their exchange, so what moves doesn't grow with the pairs.
+    assert "hashpartitioning(site_id" in plan and "Exchange hashpartitioning(incident_id" not in plan, plan
+    expected = {(name, r["reading_id"]) for name, _, t in times for r in readings.collect() if 1 <= secs(t) - secs(r["ts"]) <= 3600}
+    assert len(expected) > 300
+    assert sorted((r["incident_id"], r["reading_id"]) for r in pairs.collect()) == sorted(expected)
+
+
 def test_late_readings_are_left_out_before_the_first_ones_are_ranked(spark):
     rnd = random.Random(5)
     hours = [("A", rnd.randrange(300)) for _ in range(2000)] + [("B", rnd.randrange(300)) for _ in range(9)]
